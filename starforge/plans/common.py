@@ -109,3 +109,67 @@ tmr AS (
                  WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points
   FROM team_rows
 )"""
+
+STANDINGS_NUMBER_COLUMNS = ["pos", "played", "won", "drawn", "lost", "goals_for",
+                            "goals_against", "goal_diff", "points"]
+PLAYER_NUMBER_COLUMNS = ["jersey_no", "appearances", "substitutions", "goals", "penalties",
+                         "yellow_cards", "red_cards"]
+
+
+def integer_text_sql(c: str) -> str:
+    """DuckDB expression for the int that a text denotes, else NULL."""
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(trim({c}) AS INTEGER) END")
+
+
+def standings_sql(where: str = "TRUE") -> str:
+    """Typed standings lines and team rows of accepted snapshots, filtered by ``where``."""
+    nums = ",\n    ".join(f"{integer_text_sql(c)} AS {c}" for c in STANDINGS_NUMBER_COLUMNS)
+    tup = ", ".join(STANDINGS_NUMBER_COLUMNS)
+    picks = ",\n    ".join(f"arg_max({c}, line_id) AS {c}" for c in STANDINGS_NUMBER_COLUMNS)
+    return f"""
+st_typed AS (
+  SELECT line_id, snapshot_date, received_at, league_code, NULLIF(trim(team), '') AS team,
+    {nums}
+  FROM (SELECT DISTINCT ON (line_id) * FROM standings_feed WHERE {where})
+),
+snap_bad AS (
+  SELECT league_code, snapshot_date,
+         count(*) FILTER (WHERE points IS NULL OR pos IS NULL) AS bad
+  FROM st_typed GROUP BY ALL
+),
+team_vals AS (
+  SELECT league_code, snapshot_date, team, count(DISTINCT ({tup})) AS nv,
+    {picks}
+  FROM st_typed WHERE team IS NOT NULL GROUP BY ALL
+),
+snap_conflicts AS (
+  SELECT league_code, snapshot_date, count(*) FILTER (WHERE nv > 1) AS c
+  FROM team_vals GROUP BY ALL
+),
+accepted_rows AS (
+  SELECT tv.league_code, tv.snapshot_date, tv.team, {", ".join("tv." + c for c in STANDINGS_NUMBER_COLUMNS)}
+  FROM team_vals tv
+  JOIN snap_bad b USING (league_code, snapshot_date)
+  LEFT JOIN snap_conflicts k USING (league_code, snapshot_date)
+  WHERE b.bad = 0 AND coalesce(k.c, 0) = 0
+)"""
+
+
+def player_facts_sql() -> str:
+    """Player season fact rows of a full rebuild (needs ``accepted_rows``)."""
+    counts = ",\n    ".join(f"coalesce({integer_text_sql(c)}, 0) AS {c}"
+                            for c in PLAYER_NUMBER_COLUMNS[1:])
+    return f"""
+pf AS (SELECT DISTINCT ON (line_id) * FROM player_feed),
+facts AS (
+  SELECT line_id, league_code, season,
+    CAST(CAST(substr(season, 1, 4) AS INTEGER) * 10000 + 801 AS INTEGER) AS date_key,
+    team, player, coalesce({integer_text_sql("jersey_no")}, 0) AS jersey_no, position,
+    {counts}
+  FROM pf
+  WHERE player IS NOT NULL AND trim(player) <> '' AND position IS NOT NULL
+    AND trim(position) <> ''
+    AND EXISTS (SELECT 1 FROM accepted_rows a
+                WHERE a.league_code = pf.league_code AND a.team = trim(pf.team))
+)"""
