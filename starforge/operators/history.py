@@ -235,25 +235,27 @@ def history_as_of(sides: DataFrame, history: DataFrame, team_col: str, date_col:
     A team without any version gets NULLs.
     """
     closed = history.filter(~F.col("is_current")).select(
-        F.col("team").alias("_sf_team"), "valid_from", "valid_to", "points",
+        F.col("team").alias("_sf_c_team"), F.col("valid_from").alias("_sf_c_from"),
+        F.col("valid_to").alias("_sf_c_to"), F.col("points").alias("_sf_c_points"),
         F.explode(F.sequence(F.trunc("valid_from", "MM"), F.trunc("valid_to", "MM"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("_sf_month"))
+                             F.expr("INTERVAL 1 MONTH"))).alias("_sf_c_month"))
     current = history.filter(F.col("is_current")).select(
-        F.col("team").alias("_sf_team"), F.col("valid_from").alias("_sf_cur_from"),
-        F.col("points").alias("_sf_cur_points"))
+        F.col("team").alias("_sf_k_team"), F.col("valid_from").alias("_sf_k_from"),
+        F.col("points").alias("_sf_k_points"))
     keyed = sides.withColumn("_sf_month", F.trunc(F.col(date_col), "MM"))
     d = F.col(date_col)
     hit = keyed.join(
-        closed, (keyed[team_col] == closed["_sf_team"]) & (keyed["_sf_month"] == closed["_sf_month"])
-        & (d >= closed["valid_from"]) & (d <= closed["valid_to"]), "left"
-    ).select(*[keyed[c] for c in sides.columns],
-             closed["valid_from"].alias("_sf_hit_from"), closed["points"].alias("_sf_hit_points"))
-    full = hit.join(current, hit[team_col] == current["_sf_team"], "left")
+        closed, (F.col(team_col) == F.col("_sf_c_team"))
+        & (F.col("_sf_month") == F.col("_sf_c_month"))
+        & (d >= F.col("_sf_c_from")) & (d <= F.col("_sf_c_to")), "left")
+    full = hit.join(current, F.col(team_col) == F.col("_sf_k_team"), "left")
+    found = F.col("_sf_c_from").isNotNull()
     return full.select(
         *sides.columns,
-        F.coalesce("_sf_hit_from", "_sf_cur_from").alias(f"{prefix}_valid_from"),
-        F.when(F.col("_sf_hit_from").isNotNull(), F.col("_sf_hit_points"))
-        .otherwise(F.col("_sf_cur_points")).alias(f"{prefix}_points_then"))
+        F.when(found, F.col("_sf_c_from")).otherwise(F.col("_sf_k_from"))
+        .alias(f"{prefix}_valid_from"),
+        F.when(found, F.col("_sf_c_points")).otherwise(F.col("_sf_k_points"))
+        .alias(f"{prefix}_points_then"))
 
 
 def previous_values(history: DataFrame) -> DataFrame:
