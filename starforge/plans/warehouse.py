@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from starforge.operators import history as H
 from starforge.operators import lines as L
 from starforge.operators import star as S
-from starforge.plans.common import all_matches, latest_player_season, table
+from starforge.plans.common import (
+    MATCHES_SQL,
+    all_matches,
+    integer_text_sql,
+    latest_player_season,
+    standings_sql,
+    table,
+)
 
 
 def accepted_team_rows(spark: SparkSession, root: str, **kw) -> DataFrame:
@@ -153,3 +160,98 @@ def fact_match_results(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "match_key", F.col("date_key").cast("int"), "league_code", "match_date",
         "home_team_key", "away_team_key", "home_goals", "away_goals")
+
+
+# DuckDB statements computing the same results, used by the tests.
+TEAM_KEYS_SQL = """
+team_keys AS (
+  SELECT CAST(row_number() OVER (ORDER BY team COLLATE "C") AS BIGINT) AS team_key, team
+  FROM (SELECT DISTINCT trim(team) AS team FROM standings_feed WHERE trim(team) <> '')
+)"""
+
+TEAM_SURROGATE_KEYS_SQL = "WITH " + TEAM_KEYS_SQL + "\nSELECT team_key, team FROM team_keys"
+
+DIM_SEASON_SQL = "WITH " + MATCHES_SQL + """
+SELECT DISTINCT CAST(y * 10000 + 801 AS INTEGER) AS date_key, make_date(y, 8, 1) AS full_date,
+  CAST(y AS VARCHAR) || '-' || CAST(y + 1 AS VARCHAR) AS season_name,
+  CAST(y AS INTEGER) AS season_year_start, CAST(y + 1 AS INTEGER) AS season_year_end
+FROM (SELECT DISTINCT year(match_date - INTERVAL 7 MONTH) AS y FROM usable)"""
+
+DIM_LEAGUE_SQL = "WITH " + MATCHES_SQL + """,
+ls AS (
+  SELECT league_code, CAST(year(match_date - INTERVAL 7 MONTH) AS VARCHAR) || '-' ||
+    CAST(year(match_date - INTERVAL 7 MONTH) + 1 AS VARCHAR) AS season_name, min(line_id) AS league_key
+  FROM usable GROUP BY ALL
+)
+SELECT ls.league_key, ls.league_code, c.competition_name AS league_name, c.country, ls.season_name
+FROM ls JOIN competitions c ON c.competition_code = ls.league_code"""
+
+DIM_TEAM_SQL = "WITH " + TEAM_KEYS_SQL + "," + standings_sql() + """,
+ok AS (
+  SELECT * FROM st_typed WHERE team IS NOT NULL AND pos IS NOT NULL AND played IS NOT NULL
+    AND won IS NOT NULL AND drawn IS NOT NULL AND lost IS NOT NULL AND goals_for IS NOT NULL
+    AND goals_against IS NOT NULL AND goal_diff IS NOT NULL AND points IS NOT NULL
+),
+latest AS (
+  SELECT team, arg_max(league_code, (snapshot_date, line_id)) AS league_code,
+    arg_max(pos, (snapshot_date, line_id)) AS pos, arg_max(played, (snapshot_date, line_id)) AS played,
+    arg_max(won, (snapshot_date, line_id)) AS won, arg_max(drawn, (snapshot_date, line_id)) AS drawn,
+    arg_max(lost, (snapshot_date, line_id)) AS lost,
+    arg_max(goals_for, (snapshot_date, line_id)) AS goals_for,
+    arg_max(goals_against, (snapshot_date, line_id)) AS goals_against,
+    arg_max(goal_diff, (snapshot_date, line_id)) AS goal_diff,
+    arg_max(points, (snapshot_date, line_id)) AS points
+  FROM ok GROUP BY team
+)
+SELECT k.team_key, l.team AS team_name, l.league_code, l.pos, l.played, l.won, l.drawn, l.lost,
+  l.goals_for, l.goals_against, l.goal_diff, l.points
+FROM latest l JOIN team_keys k ON k.team = l.team"""
+
+DIM_PLAYER_SQL = """
+SELECT min(line_id) AS player_key, player_name, jersey_no, full_position_text
+FROM (
+  SELECT line_id, player AS player_name,
+    coalesce(""" + integer_text_sql("jersey_no") + """, 0) AS jersey_no, position AS full_position_text
+  FROM player_feed
+  WHERE player IS NOT NULL AND trim(player) <> '' AND position IS NOT NULL AND trim(position) <> ''
+)
+GROUP BY player_name, jersey_no, full_position_text"""
+
+DIM_POSITION_SQL = """
+SELECT min(line_id) AS position_key, position AS position_name, CAST(NULL AS VARCHAR) AS position_group
+FROM player_feed WHERE position IS NOT NULL AND trim(position) <> '' GROUP BY position"""
+
+PLAYER_TEAM_LOOKUP_SQL = "WITH " + TEAM_KEYS_SQL + """
+SELECT p.line_id, NULLIF(trim(p.team), '') AS team, k.team_key
+FROM (SELECT DISTINCT ON (line_id) * FROM player_feed) p LEFT JOIN team_keys k ON k.team = trim(p.team)"""
+
+MATCH_TEAM_ROLES_SQL = "WITH " + MATCHES_SQL + "," + TEAM_KEYS_SQL + """
+SELECT m.league_code, m.match_date, m.home_team, m.away_team, h.team_key AS home_team_key,
+  a.team_key AS away_team_key, m.home_goals, m.away_goals
+FROM matches m JOIN team_keys h ON h.team = m.home_team JOIN team_keys a ON a.team = m.away_team"""
+
+ATTACH_LEAGUE_SEASON_SQL = """
+WITH x AS (SELECT max(season) AS season FROM player_feed),
+l AS (SELECT min(league_code) AS league_code FROM player_feed WHERE season = (SELECT season FROM x))
+SELECT DISTINCT p.line_id, p.league_code, c.competition_name AS league_name, c.country, p.season,
+  CAST(CAST(substr(p.season, 1, 4) AS INTEGER) * 10000 + 801 AS INTEGER) AS date_key
+FROM player_feed p JOIN competitions c ON c.competition_code = p.league_code
+WHERE p.season = (SELECT season FROM x) AND p.league_code = (SELECT league_code FROM l)"""
+
+FACT_PLAYER_SEASON_SQL = "WITH " + TEAM_KEYS_SQL + """,
+x AS (SELECT max(season) AS season FROM player_feed)
+SELECT p.line_id, k.team_key,
+  CAST(CAST(substr(p.season, 1, 4) AS INTEGER) * 10000 + 801 AS INTEGER) AS date_key, p.league_code,
+  p.player, coalesce(""" + integer_text_sql("p.jersey_no") + """, 0) AS jersey_no, p.position,
+  """ + ",\n  ".join(f"coalesce({integer_text_sql('p.' + c)}, 0) AS {c}" for c in
+                     ["appearances", "substitutions", "goals", "penalties", "yellow_cards",
+                      "red_cards"]) + """
+FROM (SELECT DISTINCT ON (line_id) * FROM player_feed) p JOIN team_keys k ON k.team = trim(p.team)
+WHERE p.season = (SELECT season FROM x) AND p.player IS NOT NULL AND trim(p.player) <> ''
+  AND p.position IS NOT NULL AND trim(p.position) <> ''"""
+
+FACT_MATCH_RESULTS_SQL = "WITH " + MATCHES_SQL + "," + TEAM_KEYS_SQL + """
+SELECT m.line_id AS match_key, m.date_key, m.league_code, m.match_date, h.team_key AS home_team_key,
+  a.team_key AS away_team_key, m.home_goals, m.away_goals
+FROM matches m JOIN team_keys h ON h.team = m.home_team JOIN team_keys a ON a.team = m.away_team
+WHERE m.league_code IN (SELECT competition_code FROM competitions)"""
