@@ -157,10 +157,12 @@ def _read_previous(spark: SparkSession, run: str | None) -> dict[str, DataFrame]
 
 
 def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_date: dt.date,
-                   warehouse: str = "starforge", clock=None) -> LoadResult:
+                   warehouse: str = "starforge", clock=None, on_table_written=None) -> LoadResult:
     """One nightly run over ``feeds`` as of ``load_date``; logs, alerts and publishes.
 
-    ``clock`` returns the current time (injected so tests control it).
+    ``clock`` returns the current time (injected so tests control it);
+    ``on_table_written`` is called with each table name once it is written,
+    for progress reporting.
     """
     now = clock or (lambda: dt.datetime.now())
     start = now()
@@ -179,6 +181,10 @@ def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_
                 T.write_partitioned(df, f"{run_folder}/{name}", ["season"])
             else:
                 T.write_table(df, f"{run_folder}/{name}")
+            if on_table_written is not None:
+                on_table_written(name)
+        T.write_table(spark.createDataFrame([(load_date,)], "load_date date"),
+                      f"{run_folder}/run_info")
         check_fact_keys(spark, run_folder)
         T.publish_run(spark, run_folder)
     except Exception as exc:
@@ -192,6 +198,43 @@ def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_
     return LoadResult(run_folder, "SUCCESS", {n: f"{run_folder}/{n}" for n in tables})
 
 
+def published_load_dates(spark: SparkSession, warehouse_root: str) -> set[dt.date]:
+    """Load dates of every published run of a warehouse."""
+    from starforge.sources.tables import PUBLISHED_MARKER, list_children, path_exists
+
+    done: set[dt.date] = set()
+    for name in list_children(spark, f"{warehouse_root}/runs"):
+        folder = f"{warehouse_root}/runs/{name}"
+        if path_exists(spark, f"{folder}/{PUBLISHED_MARKER}"):
+            done.update(r[0] for r in spark.read.parquet(f"{folder}/run_info").collect())
+    return done
+
+
+def resume_nightly_loads(spark: SparkSession, feeds: Feeds, warehouse_root: str,
+                         days: list[dt.date], warehouse: str = "starforge") -> list[LoadResult]:
+    """Apply each feed day not yet published, once and in date order.
+
+    After a run stopped midway its folder was never published, so readers
+    still see the last good run; the day is simply run again. Days already
+    published are skipped, so calling this twice applies nothing twice.
+    """
+    done = published_load_dates(spark, warehouse_root)
+    results = []
+    for d in sorted(set(days)):
+        if d in done:
+            continue
+        results.append(daily_load_run(spark, feeds, warehouse_root, d, warehouse))
+    return results
+
+
+def latest_match_fact(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The match fact of the newest published run."""
+    run = T.latest_published_run(spark, warehouse_root)
+    if run is None:
+        raise FileNotFoundError(f"no published run under {warehouse_root}")
+    return read_match_fact(spark, run)
+
+
 def read_match_fact(spark: SparkSession, run_folder: str) -> DataFrame:
     """The match fact of a published run, in its published column order."""
     f = spark.read.parquet(f"{run_folder}/fact_match_results")
