@@ -84,3 +84,31 @@ def season_date_key(d: Column | str) -> Column:
 def date_key_of_season(season: Column | str) -> Column:
     """yyyymmdd integer of 1 August of a ``yyyy-yyyy`` season's first year."""
     return F.substring(_col(season), 1, 4).try_cast("int") * 10000 + 801
+
+
+# Offsets that make a (timestamp, id) pair one sortable fixed-width number.
+_ID_OFFSET = "9223372036854775808"
+_ID_SPAN = "100000000000000000000"
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-free timestamp, without any time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c))
+
+
+def latest_key(ts: Column | str, line_id: Column | str) -> Column:
+    """One ``decimal(38,0)`` ordering (timestamp, line id) lexicographically.
+
+    A fixed-width key keeps ``max``/``max_by`` in hash aggregation (a struct
+    key forces a sort-based aggregate on both sides of the shuffle).
+    """
+    return (ntz_micros(ts).cast("decimal(38,0)") * F.lit(_ID_SPAN).cast("decimal(38,0)")
+            + (_col(line_id).cast("decimal(38,0)") + F.lit(_ID_OFFSET).cast("decimal(38,0)"))
+            ).cast("decimal(38,0)")
+
+
+def line_id_of_key(key: Column | str) -> Column:
+    """The line id packed into a :func:`latest_key`."""
+    return (F.pmod(_col(key), F.lit(_ID_SPAN).cast("decimal(38,0)"))
+            - F.lit(_ID_OFFSET).cast("decimal(38,0)")).cast("long")

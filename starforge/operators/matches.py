@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.parsing import season_date_key, season_of
+from starforge.functions.parsing import (
+    latest_key,
+    line_id_of_key,
+    season_date_key,
+    season_of,
+)
 from starforge.operators.lines import usable_match_lines
 
 MATCH_KEY = ["league_code", "match_date", "home_team", "away_team"]
@@ -21,15 +26,22 @@ MATCH_KEY = ["league_code", "match_date", "home_team", "away_team"]
 def latest_per_match(usable: DataFrame, count_lines: bool = False) -> DataFrame:
     """Collapse usable typed lines to one row per match, the latest line winning.
 
-    With ``count_lines`` the distinct line ids of the match are counted too.
+    The winner is the line with the greatest (received_at, line_id), packed
+    into one fixed-width key so the aggregation stays a hash aggregate with
+    map-side combining. With ``count_lines`` the distinct line ids of the
+    match are counted too.
     """
-    order = F.struct("received_at", "line_id")
-    winner = F.max_by(F.struct("home_goals", "away_goals", "line_id", "received_at"), order)
-    aggs = [winner.alias("w")]
+    key = latest_key("received_at", "line_id")
+    goals = F.shiftleft(F.col("home_goals").cast("long"), 32) + F.col("away_goals").cast("long")
+    aggs = [F.max(key).alias("_sf_key"), F.max_by(goals, key).alias("_sf_goals"),
+            F.max_by(F.col("received_at"), key).alias("received_at")]
     if count_lines:
         aggs.append(F.count_distinct("line_id").alias("line_count"))
     out = usable.groupBy(*MATCH_KEY).agg(*aggs)
-    cols = [*MATCH_KEY, "w.home_goals", "w.away_goals", "w.line_id", "w.received_at"]
+    cols = [*MATCH_KEY,
+            F.shiftright(F.col("_sf_goals"), 32).cast("int").alias("home_goals"),
+            F.col("_sf_goals").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("away_goals"),
+            line_id_of_key("_sf_key").alias("line_id"), "received_at"]
     if count_lines:
         cols.append("line_count")
     return out.select(*cols)

@@ -79,12 +79,33 @@ CSV_TEXT_SCHEMAS: dict[str, StructType] = {
 }
 
 
+def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A small table stored as one file with one row group is read by a single
+    task, which then also parses every line. Hash-partitioning such a scan on
+    its line id costs one small shuffle, lets every slot work and already
+    groups the copies of a line, so a later de-duplication on the id needs no
+    further exchange. A large input already has enough splits and is left
+    alone.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions", str(slots)))
+        return df.repartition(max(n, slots), key)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``root`` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if name in SCHEMAS and name != "competitions":
+        return spread(df, SCHEMAS[name].fields[0].name)
+    return df
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
