@@ -70,68 +70,101 @@ class LoadResult:
     tables: dict[str, str] = field(default_factory=dict)
 
 
-def build_star(feeds: Feeds, previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Every table of one load as lazy DataFrames, including the quarantine.
+@dataclass
+class Staged:
+    """Typed inputs of one load, written once and read back by every later step."""
+
+    match_lines: DataFrame
+    accepted_rows: DataFrame
+    standings_lines: DataFrame
+    player_lines: DataFrame
+    competitions: DataFrame
+
+
+def stage_inputs(spark: SparkSession, feeds: Feeds, folder: str) -> Staged:
+    """Parse each feed once into typed tables under ``folder``.
+
+    Every later table of the run is derived from these stored tables, which
+    also cuts the lineage: a lost executor recomputes from them, not from
+    the raw feeds.
+    """
+    T.write_table(L.distinct_lines(L.typed_match_lines(feeds.matches)), f"{folder}/match_lines")
+    T.write_table(H.snapshot_team_rows(feeds.standings), f"{folder}/standings_accepted")
+    T.write_table(feeds.standings.select("line_id", "league_code", "snapshot_date")
+                  .dropDuplicates(["line_id"]), f"{folder}/standings_lines")
+    players = L.distinct_lines(feeds.players)
+    cleaned = players.select(
+        "line_id", "feed_date", "league_code", "season", "team",
+        F.trim(F.col("team")).alias("team_trimmed"), "player", "position",
+        (L.nonblank("player") & L.nonblank("position")).alias("named"),
+        *[F.coalesce(L.integer_text(c), F.lit(0)).alias(c) for c in L.PLAYER_INTEGERS])
+    T.write_table(cleaned, f"{folder}/player_lines")
+    read = spark.read.parquet
+    return Staged(read(f"{folder}/match_lines"), read(f"{folder}/standings_accepted"),
+                  read(f"{folder}/standings_lines"), read(f"{folder}/player_lines"),
+                  feeds.competitions)
+
+
+def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every table of one load as lazy DataFrames over the staged inputs.
 
     ``previous`` holds the stored team, player and position dimensions of the
     last published run; their keys are kept and only new members are
     numbered after the stored maximum.
     """
-    typed = L.typed_match_lines(feeds.matches)
+    typed = staged.match_lines
     usable = typed.filter(F.col("reject_reason").isNull())
-    accepted = H.snapshot_team_rows(feeds.standings)
+    accepted = staged.accepted_rows
     known = accepted.select("team").distinct()
-    m = M.latest_per_match(usable).withColumn("season", F.format_string(
-        "%d-%d", F.year(F.add_months("match_date", -7)), F.year(F.add_months("match_date", -7)) + 1))
-    m = m.withColumn("date_key", (F.year(F.add_months("match_date", -7)) * 10000 + 801)
-                     .cast("int"))
+    m = M.latest_per_match(usable)
+    y = F.year(F.add_months("match_date", -7))
+    m = (m.withColumn("season", F.format_string("%d-%d", y, y + 1))
+         .withColumn("date_key", (y * 10000 + 801).cast("int")))
     kh = known.select(F.col("team").alias("home_team"))
     ka = known.select(F.col("team").alias("away_team"))
     fact = m.join(kh, "home_team", "left_semi").join(ka, "away_team", "left_semi")
     orphan_matches = m.join(fact.select(*M.MATCH_KEY), M.MATCH_KEY, "left_anti")
     rejected_lines = typed.filter(F.col("reject_reason").isNotNull()).select(
-        "line_id", F.lit("match_feed").alias("feed"), "reject_reason").dropDuplicates(["line_id"])
+        "line_id", F.lit("match_feed").alias("feed"), "reject_reason")
     orphan_lines = (usable.join(orphan_matches.select(*M.MATCH_KEY), M.MATCH_KEY, "left_semi")
                     .select("line_id", F.lit("match_feed").alias("feed"),
-                            F.lit("unknown_team").alias("reject_reason"))
-                    .dropDuplicates(["line_id"]))
-    all_snaps = feeds.standings.select("line_id", "league_code", "snapshot_date")
-    refused = all_snaps.join(accepted.select("league_code", "snapshot_date").distinct(),
-                             ["league_code", "snapshot_date"], "left_anti")
+                            F.lit("unknown_team").alias("reject_reason")))
+    refused = staged.standings_lines.join(
+        accepted.select("league_code", "snapshot_date").distinct(),
+        ["league_code", "snapshot_date"], "left_anti")
     refused_lines = refused.select("line_id", F.lit("standings_feed").alias("feed"),
-                                   F.lit("refused_snapshot").alias("reject_reason")
-                                   ).dropDuplicates(["line_id"])
+                                   F.lit("refused_snapshot").alias("reject_reason"))
 
     history = H.replay_history(accepted)
-    team_members = history.select("team").distinct()
-    player_facts_lines = L.player_fact_lines(feeds.players).join(
-        accepted.select("league_code", F.col("team").alias("team_trimmed")).distinct(),
-        ["league_code", "team_trimmed"], "left_semi")
-    player_rejects = L.distinct_lines(feeds.players).join(
-        player_facts_lines.select("line_id"), "line_id", "left_anti").select(
+    team_members = accepted.select("team").distinct()
+    known_lt = accepted.select("league_code", F.col("team").alias("team_trimmed")).distinct()
+    named = staged.player_lines.filter(F.col("named"))
+    player_lines = named.join(known_lt, ["league_code", "team_trimmed"], "left_semi")
+    player_rejects = staged.player_lines.join(player_lines.select("line_id"), "line_id",
+                                              "left_anti").select(
         "line_id", F.lit("player_feed").alias("feed"),
-        F.lit("unknown_team_or_blank").alias("reject_reason"))
+        F.when(F.col("named"), F.lit("unknown_team")).otherwise(F.lit("blank_name_or_position"))
+        .alias("reject_reason"))
 
     prev = previous or {}
     dim_team = K.continue_keys(team_members, prev.get("dim_team_keys"), ["team"], "team_key")
-    players = player_facts_lines.select(F.col("player").alias("player_name"), "jersey_no",
-                                        F.col("position").alias("full_position_text"))
+    players = player_lines.select(F.col("player").alias("player_name"), "jersey_no",
+                                  F.col("position").alias("full_position_text"))
     dim_player = K.continue_keys(players, prev.get("dim_player"),
                                  ["player_name", "jersey_no", "full_position_text"], "player_key")
-    dim_position = K.continue_keys(player_facts_lines.select(
+    dim_position = K.continue_keys(player_lines.select(
         F.col("position").alias("position_name")), prev.get("dim_position"),
         ["position_name"], "position_key").withColumn(
         "position_group", F.lit(None).cast("string"))
-    fact_player = S.player_fact_rows(player_facts_lines)
     return {
         "dim_date": S.dim_season(usable),
-        "dim_league": S.dim_league(usable, feeds.competitions),
+        "dim_league": S.dim_league(usable, staged.competitions),
         "dim_team_keys": dim_team,
         "dim_team": history,
         "dim_player": dim_player,
         "dim_position": dim_position,
         "fact_match_results": fact.select(*FACT_MATCH_COLUMNS, F.col("line_id").alias("match_key")),
-        "fact_player_season": fact_player,
+        "fact_player_season": S.player_fact_rows(player_lines),
         "rejects": rejected_lines.unionByName(orphan_lines).unionByName(refused_lines)
         .unionByName(player_rejects),
     }
@@ -173,7 +206,8 @@ def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_
 
     try:
         previous = _read_previous(spark, T.latest_published_run(spark, warehouse_root))
-        tables = build_star(feeds.as_of(load_date), previous)
+        staged = stage_inputs(spark, feeds.as_of(load_date), f"{run_folder}/stage")
+        tables = build_star(staged, previous)
         for name, df in tables.items():
             if name == "fact_match_results":
                 T.write_partitioned(df, f"{run_folder}/{name}", ["date_key"])
