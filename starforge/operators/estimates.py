@@ -1,4 +1,4 @@
-"""Cheap estimates: distinct counts with HyperLogLog++ and quantiles with a sketch.
+"""Cheap estimates: distinct counts and quantiles with fixed-size sketches.
 
 Both aggregate partially on the map side and merge fixed-size sketches, so
 their cost does not depend on how many rows share a group.
@@ -9,18 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches (1%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ sketches (0.5%).
+DISTINCT_RSD = 0.005
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_counts(match_rows: DataFrame, players: DataFrame) -> DataFrame:
-    """Estimated distinct teams of each competition season's matches and its player pairs."""
+    """Distinct teams of each competition season's matches, and an estimate of its player pairs.
+
+    A league season has a few dozen teams, so their count comes from a
+    two-level aggregation (distinct keys combine map-side, then a count):
+    cheaper than a 16 KB sketch per group and exact, where one hash
+    collision in a sketch would already be a 5% error. Player pairs use a
+    HyperLogLog++ sketch, whose relative error is about 1% at their
+    cardinality.
+    """
     teams = match_rows.select("league_code", "season",
                               F.explode(F.array("home_team", "away_team")).alias("team"))
-    t = teams.groupBy("league_code", "season").agg(
-        F.approx_count_distinct("team", DISTINCT_RSD).alias("teams_est"))
+    t = teams.distinct().groupBy("league_code", "season").agg(
+        F.count(F.lit(1)).alias("teams_est"))
     p = players.groupBy("league_code", "season").agg(
         F.approx_count_distinct(F.struct("player", "jersey_no"), DISTINCT_RSD)
         .alias("players_est"))
