@@ -12,7 +12,7 @@ from starforge.sources.feeds import read_table
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A feed or reference table under ``root``."""
+    """A feed or lookup table under ``root``."""
     return read_table(spark, root, name)
 
 

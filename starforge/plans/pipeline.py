@@ -40,7 +40,7 @@ FACT_MATCH_COLUMNS = ["league_code", "season", "date_key", "match_date", "home_t
 
 @dataclass
 class Feeds:
-    """The three delivered feeds and the competitions reference table."""
+    """The three delivered feeds and the competitions table."""
 
     matches: DataFrame
     standings: DataFrame

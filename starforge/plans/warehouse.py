@@ -163,13 +163,13 @@ def fact_match_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB statements computing the same results, used by the tests.
-TEAM_KEYS_SQL = """
+TEAM_KEYS_CTE = """
 team_keys AS (
   SELECT CAST(row_number() OVER (ORDER BY team COLLATE "C") AS BIGINT) AS team_key, team
   FROM (SELECT DISTINCT trim(team) AS team FROM standings_feed WHERE trim(team) <> '')
 )"""
 
-TEAM_SURROGATE_KEYS_SQL = "WITH " + TEAM_KEYS_SQL + "\nSELECT team_key, team FROM team_keys"
+TEAM_SURROGATE_KEYS_SQL = "WITH " + TEAM_KEYS_CTE + "\nSELECT team_key, team FROM team_keys"
 
 DIM_SEASON_SQL = "WITH " + MATCHES_SQL + """
 SELECT DISTINCT CAST(y * 10000 + 801 AS INTEGER) AS date_key, make_date(y, 8, 1) AS full_date,
@@ -186,7 +186,7 @@ ls AS (
 SELECT ls.league_key, ls.league_code, c.competition_name AS league_name, c.country, ls.season_name
 FROM ls JOIN competitions c ON c.competition_code = ls.league_code"""
 
-DIM_TEAM_SQL = "WITH " + TEAM_KEYS_SQL + "," + standings_sql() + """,
+DIM_TEAM_SQL = "WITH " + TEAM_KEYS_CTE + "," + standings_sql() + """,
 ok AS (
   SELECT * FROM st_typed WHERE team IS NOT NULL AND pos IS NOT NULL AND played IS NOT NULL
     AND won IS NOT NULL AND drawn IS NOT NULL AND lost IS NOT NULL AND goals_for IS NOT NULL
@@ -221,11 +221,11 @@ DIM_POSITION_SQL = """
 SELECT min(line_id) AS position_key, position AS position_name, CAST(NULL AS VARCHAR) AS position_group
 FROM player_feed WHERE position IS NOT NULL AND trim(position) <> '' GROUP BY position"""
 
-PLAYER_TEAM_LOOKUP_SQL = "WITH " + TEAM_KEYS_SQL + """
+PLAYER_TEAM_LOOKUP_SQL = "WITH " + TEAM_KEYS_CTE + """
 SELECT p.line_id, NULLIF(trim(p.team), '') AS team, k.team_key
 FROM (SELECT DISTINCT ON (line_id) * FROM player_feed) p LEFT JOIN team_keys k ON k.team = trim(p.team)"""
 
-MATCH_TEAM_ROLES_SQL = "WITH " + MATCHES_SQL + "," + TEAM_KEYS_SQL + """
+MATCH_TEAM_ROLES_SQL = "WITH " + MATCHES_SQL + "," + TEAM_KEYS_CTE + """
 SELECT m.league_code, m.match_date, m.home_team, m.away_team, h.team_key AS home_team_key,
   a.team_key AS away_team_key, m.home_goals, m.away_goals
 FROM matches m JOIN team_keys h ON h.team = m.home_team JOIN team_keys a ON a.team = m.away_team"""
@@ -238,7 +238,7 @@ SELECT DISTINCT p.line_id, p.league_code, c.competition_name AS league_name, c.c
 FROM player_feed p JOIN competitions c ON c.competition_code = p.league_code
 WHERE p.season = (SELECT season FROM x) AND p.league_code = (SELECT league_code FROM l)"""
 
-FACT_PLAYER_SEASON_SQL = "WITH " + TEAM_KEYS_SQL + """,
+FACT_PLAYER_SEASON_SQL = "WITH " + TEAM_KEYS_CTE + """,
 x AS (SELECT max(season) AS season FROM player_feed)
 SELECT p.line_id, k.team_key,
   CAST(CAST(substr(p.season, 1, 4) AS INTEGER) * 10000 + 801 AS INTEGER) AS date_key, p.league_code,
@@ -250,7 +250,7 @@ FROM (SELECT DISTINCT ON (line_id) * FROM player_feed) p JOIN team_keys k ON k.t
 WHERE p.season = (SELECT season FROM x) AND p.player IS NOT NULL AND trim(p.player) <> ''
   AND p.position IS NOT NULL AND trim(p.position) <> ''"""
 
-FACT_MATCH_RESULTS_SQL = "WITH " + MATCHES_SQL + "," + TEAM_KEYS_SQL + """
+FACT_MATCH_RESULTS_SQL = "WITH " + MATCHES_SQL + "," + TEAM_KEYS_CTE + """
 SELECT m.line_id AS match_key, m.date_key, m.league_code, m.match_date, h.team_key AS home_team_key,
   a.team_key AS away_team_key, m.home_goals, m.away_goals
 FROM matches m JOIN team_keys h ON h.team = m.home_team JOIN team_keys a ON a.team = m.away_team

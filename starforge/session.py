@@ -63,5 +63,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of a feed or reference table named ``name`` under ``root``."""
+    """Location of the table named ``name`` under ``root``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"

@@ -160,7 +160,7 @@ def test_sequential_merges_equal_the_replay(spark, snapshots):
     b = sorted(tuple(r) for r in hist.select(*H.HISTORY_COLUMNS).orderBy(*key).collect())
     assert a == b
     for team in {r[0] for r in a}:
-        versions = [r for r in a if r[0] == team]
+        versions = sorted((r for r in a if r[0] == team), key=lambda r: r[11])
         assert sum(1 for r in versions if r[13]) == 1
         for x, y in zip(versions, versions[1:]):
             assert x[12] == y[11] - dt.timedelta(days=1)
