@@ -225,6 +225,24 @@ def merge_snapshot(history: DataFrame, source: DataFrame, load_date: dt.date,
     return merged.select(*HISTORY_COLUMNS), True
 
 
+def same_versions(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two histories hold exactly the same versions (NULLs compared as values).
+
+    One full outer join on the version key; any unmatched side or differing
+    column is a difference.
+    """
+    cols = [c for c in HISTORY_COLUMNS if c not in ("team", "valid_from")]
+    left = a.select("team", "valid_from", *[F.col(c).alias(f"_sf_a_{c}") for c in cols],
+                    F.lit(True).alias("_sf_a"))
+    right = b.select("team", "valid_from", *[F.col(c).alias(f"_sf_b_{c}") for c in cols],
+                     F.lit(True).alias("_sf_b"))
+    j = left.join(right, ["team", "valid_from"], "full")
+    same = F.col("_sf_a").isNotNull() & F.col("_sf_b").isNotNull()
+    for c in cols:
+        same = same & F.col(f"_sf_a_{c}").eqNullSafe(F.col(f"_sf_b_{c}"))
+    return j.filter(~same).isEmpty()
+
+
 def history_as_of(sides: DataFrame, history: DataFrame, team_col: str, date_col: str,
                   prefix: str) -> DataFrame:
     """Attach the version of ``team_col`` valid on ``date_col``, else the current one.

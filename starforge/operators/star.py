@@ -8,7 +8,7 @@ row's winning line) instead of a global numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import (
@@ -178,11 +178,13 @@ def player_fact_rows(lines: DataFrame) -> DataFrame:
 
 
 def first_snapshot_rows(standings: DataFrame) -> DataFrame:
-    """Teams of each league's earliest snapshot; a doubled team keeps its higher line id."""
-    w = Window.partitionBy("league_code")
-    lines = distinct_lines(standings).withColumn(
-        "_sf_first", F.min("snapshot_date").over(w)).filter(
-        F.col("snapshot_date") == F.col("_sf_first"))
+    """Teams of each league's earliest snapshot; a doubled team keeps its higher line id.
+
+    The earliest date comes from a partial aggregate per league joined back,
+    so no task ever holds a whole league's lines.
+    """
+    first = standings.groupBy("league_code").agg(F.min("snapshot_date").alias("snapshot_date"))
+    lines = distinct_lines(standings).join(first, ["league_code", "snapshot_date"], "left_semi")
     typed = lines.select("line_id", "league_code", trimmed("team").alias("team"),
                          *[integer_text(c).alias(c) for c in STANDINGS_NUMBERS])
     best = (typed.filter(F.col("team").isNotNull()).groupBy("team")

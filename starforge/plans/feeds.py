@@ -57,17 +57,23 @@ def player_lines_staged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_player_integers(spark: SparkSession, root: str) -> DataFrame:
-    """Player numbers as integers, with the per-column count of values replaced by 0.
+    """Player numbers as integers; the per-column count of values replaced by 0 is stored too.
 
-    The counts are gathered with ``observe`` while the cleaned lines are
-    written, so the report costs no second pass over the data.
+    The counts are gathered with an ``Observation`` while the cleaned lines
+    are written, so the report costs no second pass over the data.
     """
+    from pyspark.sql import Observation
+
     cleaned = L.clean_player_integers(table(spark, root, "player_feed"))
-    obs_name = "replaced_values"
-    observed = cleaned.observe(obs_name, *L.replacement_counts(cleaned, L.PLAYER_INTEGERS))
+    obs = Observation("replaced_values")
+    observed = cleaned.observe(obs, *L.replacement_counts(cleaned, L.PLAYER_INTEGERS))
     folder = scratch_folder(spark, "player-clean")
     T.write_table(observed.drop(*[f"{c}_replaced" for c in L.PLAYER_INTEGERS]),
                   f"{folder}/players")
+    counts = obs.get
+    report = spark.createDataFrame([(c, int(counts[c])) for c in L.PLAYER_INTEGERS],
+                                   "column_name string, replaced long")
+    T.write_table(report, f"{folder}/replaced_values")
     return spark.read.parquet(f"{folder}/players")
 
 

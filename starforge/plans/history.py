@@ -32,9 +32,38 @@ def history_up_to(spark: SparkSession, root: str, load_date: dt.date) -> DataFra
 
 
 def scd_type6_merge(spark: SparkSession, root: str, load_date: dt.date | None = None) -> DataFrame:
-    """The Type 6 team history brought up to a load date (default: the latest snapshot)."""
+    """The Type 6 team history brought up to a load date (default: the latest snapshot),
+    published to a history store in one step and read back."""
+    from starforge.session import scratch_folder
+
     d = load_date or latest_snapshot_date(spark, root)
-    return history_up_to(spark, root, d).select(*H.HISTORY_COLUMNS)
+    run, _ = store_history(spark, table(spark, root, "standings_feed"),
+                           scratch_folder(spark, "team-history"), d)
+    return spark.read.parquet(f"{run}/history").select(*H.HISTORY_COLUMNS)
+
+
+def store_history(spark: SparkSession, standings: DataFrame, store: str,
+                  load_date: dt.date) -> tuple[str, bool]:
+    """Bring a stored history up to ``load_date`` and publish it in one step.
+
+    Refuses a load date before the start of a stored current version. When
+    the new history equals the stored one nothing is written. Returns the
+    published run folder and whether a new one was written.
+    """
+    from starforge.sources import tables as T
+
+    current = T.latest_published_run(spark, store)
+    new = H.replay_history(H.snapshot_team_rows(standings, up_to=load_date)).select(
+        *H.HISTORY_COLUMNS)
+    if current is not None:
+        old = spark.read.parquet(f"{current}/history")
+        H.check_load_date(old, load_date)
+        if H.same_versions(old, new):
+            return current, False
+    run = f"{store}/runs/{T.new_run_id()}"
+    T.write_table(new, f"{run}/history")
+    T.publish_run(spark, run)
+    return run, True
 
 
 def _day_inputs(spark: SparkSession, root: str, load_date: dt.date | None):

@@ -108,9 +108,10 @@ def stage_inputs(spark: SparkSession, feeds: Feeds, folder: str) -> Staged:
 def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every table of one load as lazy DataFrames over the staged inputs.
 
-    ``previous`` holds the stored team, player and position dimensions of the
-    last published run; their keys are kept and only new members are
-    numbered after the stored maximum.
+    ``previous`` holds the stored dimensions of the last published run: season
+    and league members are kept as stored and only new ones are added; team,
+    player and position keys are kept and only new members are numbered
+    after the stored maximum.
     """
     typed = staged.match_lines
     usable = typed.filter(F.col("reject_reason").isNull())
@@ -156,9 +157,17 @@ def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) ->
         F.col("position").alias("position_name")), prev.get("dim_position"),
         ["position_name"], "position_key").withColumn(
         "position_group", F.lit(None).cast("string"))
+    dim_date = S.dim_season(usable)
+    dim_league = S.dim_league(usable, staged.competitions)
+    if "dim_date" in prev:
+        dim_date = prev["dim_date"].unionByName(dim_date.join(
+            prev["dim_date"].select("date_key"), "date_key", "left_anti"))
+        dim_league = prev["dim_league"].unionByName(dim_league.join(
+            prev["dim_league"].select("league_code", "season_name"),
+            ["league_code", "season_name"], "left_anti"))
     return {
-        "dim_date": S.dim_season(usable),
-        "dim_league": S.dim_league(usable, staged.competitions),
+        "dim_date": dim_date,
+        "dim_league": dim_league,
         "dim_team_keys": dim_team,
         "dim_team": history,
         "dim_player": dim_player,
@@ -185,8 +194,8 @@ def check_fact_keys(spark: SparkSession, folder: str) -> None:
 def _read_previous(spark: SparkSession, run: str | None) -> dict[str, DataFrame] | None:
     if run is None:
         return None
-    return {n: spark.read.parquet(f"{run}/{n}") for n in ["dim_team_keys", "dim_player",
-                                                           "dim_position"]}
+    return {n: spark.read.parquet(f"{run}/{n}") for n in ["dim_date", "dim_league", "dim_team_keys",
+                                                           "dim_player", "dim_position"]}
 
 
 def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_date: dt.date,
