@@ -159,12 +159,23 @@ def close_versions(history: DataFrame, changes: DataFrame, load_date: dt.date) -
 
 
 def open_versions(source: DataFrame, changes: DataFrame, history: DataFrame,
-                  load_date: dt.date, insert_new: bool = True) -> DataFrame:
+                  load_date: dt.date, insert_new: bool = True, carry: str = "source") -> DataFrame:
     """New current versions for changed teams and (optionally) teams with no version yet.
 
-    The nine numbers come from the source snapshot, not from the old row.
+    With ``carry="source"`` the nine numbers come from the source snapshot.
+    With ``carry="previous"`` only points and position are new and the other
+    seven columns are copied from the team's previous current version.
     """
     changed = source.join(changes.select("team"), "team", "left_semi")
+    if carry == "previous":
+        old = history.filter(F.col("is_current")).select(
+            "team", *[F.col(c).alias(f"_sf_old_{c}") for c in STANDINGS_NUMBERS])
+        kept = [c for c in STANDINGS_NUMBERS if c not in TRACKED]
+        changed = changed.join(old, "team").select(
+            "team", "league_code",
+            *[F.col(f"_sf_old_{c}").alias(c) if c in kept else F.col(c) for c in STANDINGS_NUMBERS])
+    elif carry != "source":
+        raise ValueError("carry must be 'source' or 'previous'")
     parts = changed
     if insert_new:
         new = source.join(history.select("team"), "team", "left_anti")
@@ -199,7 +210,7 @@ def check_load_date(history: DataFrame, load_date: dt.date) -> None:
 
 def merge_snapshot(history: DataFrame, source: DataFrame, load_date: dt.date,
                    null_safe: bool = True, insert_new: bool = True,
-                   check: bool = True) -> tuple[DataFrame, bool]:
+                   check: bool = True, carry: str = "source") -> tuple[DataFrame, bool]:
     """Apply one snapshot (one row per team) dated ``load_date`` to a stored history.
 
     Returns the new history and whether anything changed; when nothing did,
@@ -217,11 +228,8 @@ def merge_snapshot(history: DataFrame, source: DataFrame, load_date: dt.date,
     replaced = history.join(changes.select("team"), "team", "left_semi").filter(same_day)
     kept = history.join(replaced.select("team", "valid_from"), ["team", "valid_from"], "left_anti")
     closed = close_versions(kept, changes, load_date)
-    opened = open_versions(source, changes, history, load_date, insert_new)
-    merged = overwrite_current(closed.unionByName(opened.drop("current_points", "current_pos")
-                                                  .withColumn("current_points", F.col("points"))
-                                                  .withColumn("current_pos", F.col("pos"))),
-                               changes)
+    opened = open_versions(source, changes, history, load_date, insert_new, carry)
+    merged = overwrite_current(closed.unionByName(opened), changes)
     return merged.select(*HISTORY_COLUMNS), True
 
 

@@ -92,22 +92,29 @@ def dim_position(players_feed: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("position_group"))
 
 
+def _fold(c):
+    return F.lower(F.rtrim(c))
+
+
 def lookup_keys(df: DataFrame, dim: DataFrame, on: list[tuple[str, str]], key: str,
-                alias: str | None = None, on_missing: str = "error") -> DataFrame:
+                alias: str | None = None, on_missing: str = "error",
+                fold_case: bool = False) -> DataFrame:
     """Swap natural key columns of ``df`` for the dimension's surrogate ``key``.
 
     ``on`` pairs a column of ``df`` with a column of ``dim``. ``on_missing``:
     ``"error"`` raises when a row has no member, ``"drop"`` keeps only hits,
     ``"keep"`` keeps misses with a NULL key. A left join never repeats or loses
     a row as long as the dimension is unique on ``on`` (checked with
-    :func:`check_unique`).
+    :func:`check_unique`). Names match exactly unless ``fold_case``, which
+    ignores letter case and trailing spaces on both sides.
     """
     out_key = alias or key
-    d = dim.select(*[F.col(dc).alias(f"_sf_{i}") for i, (_, dc) in enumerate(on)],
+    wrap = _fold if fold_case else (lambda c: c)
+    d = dim.select(*[wrap(F.col(dc)).alias(f"_sf_{i}") for i, (_, dc) in enumerate(on)],
                    F.col(key).alias(out_key))
     cond = None
     for i, (c, _) in enumerate(on):
-        term = df[c] == d[f"_sf_{i}"]
+        term = wrap(df[c]) == d[f"_sf_{i}"]
         cond = term if cond is None else cond & term
     how = "inner" if on_missing == "drop" else "left"
     joined = df.join(d, cond, how).drop(*[f"_sf_{i}" for i in range(len(on))])
