@@ -48,12 +48,23 @@ def standings_lines_typed(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def stage_player_lines(spark: SparkSession, players: DataFrame, staging_root: str) -> str:
+    """Publish a new version of the player staging table; readers move to it at once.
+
+    The previous version stays as it was (files are never rewritten); the
+    newest published version replaces it for every reader.
+    """
+    run = f"{staging_root}/runs/{T.new_run_id()}"
+    T.write_table(L.player_lines_staged(players), f"{run}/stg_player_lines")
+    T.publish_run(spark, run)
+    return run
+
+
 def player_lines_staged(spark: SparkSession, root: str) -> DataFrame:
-    """Player lines staged as text, one per line id, replacing the previous staging table."""
-    staged = L.player_lines_staged(table(spark, root, "player_feed"))
-    folder = scratch_folder(spark, "player-staging")
-    T.write_table(staged, f"{folder}/stg_player_lines", mode="overwrite")
-    return spark.read.parquet(f"{folder}/stg_player_lines")
+    """Player lines staged as text, one per line id, as the newest staging version."""
+    staging = scratch_folder(spark, "player-staging")
+    stage_player_lines(spark, table(spark, root, "player_feed"), staging)
+    return spark.read.parquet(f"{T.latest_published_run(spark, staging)}/stg_player_lines")
 
 
 def clean_player_integers(spark: SparkSession, root: str) -> DataFrame:

@@ -103,7 +103,7 @@ class HistoryStore:
         try:
             applied = self.applied(spark)
             verdicts = snapshot_verdicts(lines, applied).persist()
-            T.write_table(verdicts, f"{marker}/verdicts", mode="overwrite")
+            T.write_table(verdicts, f"{marker}/verdicts/{T.new_run_id()}")
             ok = verdicts.filter(F.col("skip_reason").isNull())
             if not ok.isEmpty():
                 history = apply_snapshots(self.latest_history(spark), snapshot_rows(lines, ok))
@@ -130,5 +130,6 @@ def run_history_stream(spark: SparkSession, feed_folder: str, store: HistoryStor
 
 def skipped_snapshots(spark: SparkSession, store: HistoryStore) -> DataFrame:
     """Snapshots the stream refused, with the reason."""
-    v = spark.read.parquet(f"{store.root}/batches/*/verdicts")
-    return v.filter(F.col("skip_reason").isNotNull())
+    v = spark.read.parquet(f"{store.root}/batches/*/verdicts/*")
+    return v.filter(F.col("skip_reason").isNotNull()).dropDuplicates(
+        ["league_code", "snapshot_date", "arrival"])
