@@ -131,10 +131,16 @@ def team_history(spark: SparkSession, root: str, team: str | None = None,
 
 def match_team_versions(spark: SparkSession, root: str,
                         load_date: dt.date = MATCH_VERSIONS_LOAD_DATE) -> DataFrame:
-    """Each league match with the home and away team versions valid on its date."""
+    """Each league match with the home and away team versions valid on its date.
+
+    The history is looked up four times (closed and current versions, home and
+    away), so it is computed once and checkpointed.
+    """
     from starforge.plans.common import league_match_rows
+    from starforge.session import checkpoint_root
 
-    hist = history_up_to(spark, root, load_date)
+    checkpoint_root(spark)
+    hist = history_up_to(spark, root, load_date).checkpoint()
     m = league_match_rows(spark, root).select("league_code", "match_date", "home_team",
                                               "away_team")
     home = H.history_as_of(m, hist, "home_team", "match_date", "home")
