@@ -70,6 +70,33 @@ class LoadResult:
     tables: dict[str, str] = field(default_factory=dict)
 
 
+def write_all(tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+              threads: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from a few threads lets the
+    scheduler fill idle task slots while one job waits on a narrow stage.
+    The first failure is raised after all writes have stopped.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    parts = partition_by or {}
+
+    def one(item):
+        path, df = item
+        if path in parts:
+            T.write_partitioned(df, path, parts[path])
+        else:
+            T.write_table(df, path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(one, item) for item in tables.items()]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 @dataclass
 class Staged:
     """Typed inputs of one load, written once and read back by every later step."""
@@ -88,17 +115,19 @@ def stage_inputs(spark: SparkSession, feeds: Feeds, folder: str) -> Staged:
     also cuts the lineage: a lost executor recomputes from them, not from
     the raw feeds.
     """
-    T.write_table(L.distinct_lines(L.typed_match_lines(feeds.matches)), f"{folder}/match_lines")
-    T.write_table(H.snapshot_team_rows(feeds.standings), f"{folder}/standings_accepted")
-    T.write_table(feeds.standings.select("line_id", "league_code", "snapshot_date")
-                  .dropDuplicates(["line_id"]), f"{folder}/standings_lines")
     players = L.distinct_lines(feeds.players)
     cleaned = players.select(
         "line_id", "feed_date", "league_code", "season", "team",
         F.trim(F.col("team")).alias("team_trimmed"), "player", "position",
         (L.nonblank("player") & L.nonblank("position")).alias("named"),
         *[F.coalesce(L.integer_text(c), F.lit(0)).alias(c) for c in L.PLAYER_INTEGERS])
-    T.write_table(cleaned, f"{folder}/player_lines")
+    write_all({
+        f"{folder}/match_lines": L.distinct_lines(L.typed_match_lines(feeds.matches)),
+        f"{folder}/standings_accepted": H.snapshot_team_rows(feeds.standings),
+        f"{folder}/standings_lines": feeds.standings.select(
+            "line_id", "league_code", "snapshot_date").dropDuplicates(["line_id"]),
+        f"{folder}/player_lines": cleaned,
+    })
     read = spark.read.parquet
     return Staged(read(f"{folder}/match_lines"), read(f"{folder}/standings_accepted"),
                   read(f"{folder}/standings_lines"), read(f"{folder}/player_lines"),
@@ -217,15 +246,15 @@ def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_
         previous = _read_previous(spark, T.latest_published_run(spark, warehouse_root))
         staged = stage_inputs(spark, feeds.as_of(load_date), f"{run_folder}/stage")
         tables = build_star(staged, previous)
-        for name, df in tables.items():
-            if name == "fact_match_results":
-                T.write_partitioned(df, f"{run_folder}/{name}", ["date_key"])
-            elif name == "fact_player_season":
-                T.write_partitioned(df, f"{run_folder}/{name}", ["season"])
-            else:
-                T.write_table(df, f"{run_folder}/{name}")
+        dims = {n: df for n, df in tables.items() if not n.startswith("fact_")}
+        facts = {n: df for n, df in tables.items() if n.startswith("fact_")}
+        for group in (dims, facts):
+            write_all({f"{run_folder}/{n}": df for n, df in group.items()},
+                      {f"{run_folder}/fact_match_results": ["date_key"],
+                       f"{run_folder}/fact_player_season": ["season"]})
             if on_table_written is not None:
-                on_table_written(name)
+                for name in group:
+                    on_table_written(name)
         T.write_table(spark.createDataFrame([(load_date,)], "load_date date"),
                       f"{run_folder}/run_info")
         check_fact_keys(spark, run_folder)
