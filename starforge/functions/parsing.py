@@ -97,6 +97,11 @@ def ntz_micros(c: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, _col(c))
 
 
+def ntz_literal(t: _dt.datetime) -> Column:
+    """A zone-free timestamp literal (a plain Python datetime would take the session zone)."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def latest_key(ts: Column | str, line_id: Column | str) -> Column:
     """One ``decimal(38,0)`` ordering (timestamp, line id) lexicographically.
 

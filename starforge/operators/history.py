@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.parsing import OPEN_END, integer_text, trimmed
+from starforge.functions.parsing import OPEN_END, integer_text, ntz_literal, trimmed
 from starforge.sources.feeds import STANDINGS_NUMBERS
 
 HISTORY_COLUMNS = ["team", "league_code", *STANDINGS_NUMBERS, "valid_from", "valid_to",
@@ -60,8 +60,8 @@ def snapshot_team_rows(standings: DataFrame, up_to: dt.date | Column | None = No
         s = s.filter(F.col("snapshot_date") <= (up_to if isinstance(up_to, Column)
                                                  else F.lit(up_to)))
     if received_before is not None:
-        s = s.filter(F.col("received_at") < F.lit(dt.datetime.combine(received_before,
-                                                                       dt.time())))
+        s = s.filter(F.col("received_at") < ntz_literal(dt.datetime.combine(received_before,
+                                                                            dt.time())))
     typed = s.dropDuplicates(["line_id"]).select(
         "line_id", "league_code", "snapshot_date", trimmed("team").alias("team"),
         *[integer_text(c).alias(c) for c in STANDINGS_NUMBERS])

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.parsing import ntz_literal
 from starforge.operators import history as H
 from starforge.operators import keys as K
 from starforge.operators import lines as L
@@ -56,7 +57,7 @@ class Feeds:
         """Lines a load on ``load_date`` sees: files up to that day, standings received by then."""
         before = dt.datetime.combine(load_date + dt.timedelta(days=1), dt.time())
         return Feeds(self.matches.filter(F.col("feed_date") <= F.lit(load_date)),
-                     self.standings.filter(F.col("received_at") < F.lit(before)),
+                     self.standings.filter(F.col("received_at") < ntz_literal(before)),
                      self.players.filter(F.col("feed_date") <= F.lit(load_date)),
                      self.competitions)
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.parsing import integer_text, trimmed
+from starforge.functions.parsing import integer_text, ntz_micros, trimmed
 from starforge.operators import history as H
 from starforge.sources import tables as T
 from starforge.sources.feeds import STANDINGS_NUMBERS, stream_table
@@ -45,7 +45,7 @@ def snapshot_verdicts(lines: DataFrame, applied: DataFrame | None) -> DataFrame:
         s = s.join(last, "league_code", "left")
     else:
         s = s.withColumn("_sf_last", F.lit(None).cast("date"))
-    micros = F.unix_micros(F.to_timestamp("arrival"))
+    micros = ntz_micros("arrival")
     w = (Window.partitionBy("league_code").orderBy(micros)
          .rangeBetween(Window.unboundedPreceding, -1))
     valid_date = F.when(F.col("skip_reason").isNull(), F.col("snapshot_date"))
