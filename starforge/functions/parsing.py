@@ -113,6 +113,15 @@ def latest_key(ts: Column | str, line_id: Column | str) -> Column:
             ).cast("decimal(38,0)")
 
 
+def dated_key(d: Column | str, line_id: Column | str) -> Column:
+    """One ``decimal(38,0)`` ordering (date, line id) lexicographically, like :func:`latest_key`."""
+    epoch = F.lit("1970-01-01").cast("date")
+    return (F.datediff(_col(d), epoch).cast("decimal(38,0)")
+            * F.lit(_ID_SPAN).cast("decimal(38,0)")
+            + (_col(line_id).cast("decimal(38,0)") + F.lit(_ID_OFFSET).cast("decimal(38,0)"))
+            ).cast("decimal(38,0)")
+
+
 def line_id_of_key(key: Column | str) -> Column:
     """The line id packed into a :func:`latest_key`."""
     return (F.pmod(_col(key), F.lit(_ID_SPAN).cast("decimal(38,0)"))

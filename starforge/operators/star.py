@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import (
+    dated_key,
+    line_id_of_key,
     date_key_of_season,
     integer_text,
     season_of,
@@ -64,12 +66,13 @@ def dim_team(standings: DataFrame, team_keys: DataFrame) -> DataFrame:
     ok = F.col("team").isNotNull()
     for c in STANDINGS_NUMBERS:
         ok = ok & F.col(c).isNotNull()
+    key = dated_key("snapshot_date", "line_id")
     latest = (lines.filter(ok).groupBy("team")
-              .agg(F.max_by(F.struct("league_code", *STANDINGS_NUMBERS),
-                            F.struct("snapshot_date", "line_id")).alias("v")))
-    return latest.join(team_keys, "team").select(
-        "team_key", F.col("team").alias("team_name"), "v.league_code",
-        *[F.col(f"v.{c}").alias(c) for c in STANDINGS_NUMBERS])
+              .agg(F.max(key).alias("_sf_key"))
+              .select("team", line_id_of_key("_sf_key").alias("line_id")))
+    chosen = lines.join(latest, ["team", "line_id"], "left_semi").dropDuplicates(["line_id"])
+    return chosen.join(team_keys, "team").select(
+        "team_key", F.col("team").alias("team_name"), "league_code", *STANDINGS_NUMBERS)
 
 
 def dim_player(players_feed: DataFrame) -> DataFrame:
