@@ -33,6 +33,7 @@ from starforge.plans.common import (
     table,
 )
 from starforge.session import scratch_folder
+from starforge.sources.feeds import STANDINGS_NUMBERS
 from starforge.sources import tables as T
 
 FACT_MATCH_COLUMNS = ["league_code", "season", "date_key", "match_date", "home_team",
@@ -166,7 +167,9 @@ def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) ->
     refused_lines = refused.select("line_id", F.lit("standings_feed").alias("feed"),
                                    F.lit("refused_snapshot").alias("reject_reason"))
 
-    history = H.replay_history(accepted)
+    prev = previous or {}
+    history = merge_history(accepted, prev.get("dim_team"), prev.get("applied_snapshots"))
+    applied = accepted.select("league_code", "snapshot_date").distinct()
     team_members = accepted.select("team").distinct()
     known_lt = accepted.select("league_code", F.col("team").alias("team_trimmed")).distinct()
     named = staged.player_lines.filter(F.col("named"))
@@ -177,7 +180,6 @@ def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) ->
         F.when(F.col("named"), F.lit("unknown_team")).otherwise(F.lit("blank_name_or_position"))
         .alias("reject_reason"))
 
-    prev = previous or {}
     dim_team = K.continue_keys(team_members, prev.get("dim_team_keys"), ["team"], "team_key")
     players = player_lines.select(F.col("player").alias("player_name"), "jersey_no",
                                   F.col("position").alias("full_position_text"))
@@ -204,11 +206,38 @@ def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) ->
         "dim_position": dim_position,
         "fact_match_results": fact.select(*FACT_MATCH_COLUMNS, F.col("line_id").alias("match_key")),
         "fact_player_season": S.player_fact_rows(player_lines),
+        "applied_snapshots": applied,
         "rejects": rejected_lines.unionByName(orphan_lines).unionByName(refused_lines)
         .unionByName(player_rejects),
     }
 
 
+def merge_history(accepted: DataFrame, stored: DataFrame | None,
+                  stored_snapshots: DataFrame | None) -> DataFrame:
+    """The team history after this load's accepted snapshots.
+
+    With a stored history, only snapshots not applied before are merged: the
+    stored versions stand for every earlier snapshot, so one window pass over
+    versions plus new rows gives the same history as a full replay. A new
+    snapshot dated on or before the latest applied one of its league (a late
+    arrival) would have to be slotted between stored versions, so then the
+    whole history is replayed from the accepted snapshots.
+    """
+    if stored is None or stored_snapshots is None:
+        return H.replay_history(accepted)
+    snaps = accepted.select("league_code", "snapshot_date").distinct()
+    new = snaps.join(stored_snapshots, ["league_code", "snapshot_date"], "left_anti")
+    latest = stored_snapshots.groupBy("league_code").agg(F.max("snapshot_date").alias("_sf_last"))
+    late = new.join(latest, "league_code").filter(F.col("snapshot_date") <= F.col("_sf_last"))
+    gone = stored_snapshots.join(snaps, ["league_code", "snapshot_date"], "left_anti")
+    if not late.isEmpty() or not gone.isEmpty():
+        return H.replay_history(accepted)
+    rows = accepted.join(new, ["league_code", "snapshot_date"], "left_semi")
+    versions = stored.select("league_code", F.col("valid_from").alias("snapshot_date"), "team",
+                             *STANDINGS_NUMBERS)
+    return H.replay_history(versions.unionByName(rows))
+
+
 def check_fact_keys(spark: SparkSession, folder: str) -> None:
     """Every fact key must have its dimension member before the run is published."""
     fm = spark.read.parquet(f"{folder}/fact_match_results")
@@ -224,8 +253,10 @@ def check_fact_keys(spark: SparkSession, folder: str) -> None:
 def _read_previous(spark: SparkSession, run: str | None) -> dict[str, DataFrame] | None:
     if run is None:
         return None
-    return {n: spark.read.parquet(f"{run}/{n}") for n in ["dim_date", "dim_league", "dim_team_keys",
-                                                           "dim_player", "dim_position"]}
+    names = ["dim_date", "dim_league", "dim_team_keys", "dim_team", "dim_player", "dim_position",
+             "applied_snapshots"]
+    return {n: spark.read.parquet(f"{run}/{n}") for n in names
+            if T.path_exists(spark, f"{run}/{n}")}
 
 
 def daily_load_run(spark: SparkSession, feeds: Feeds, warehouse_root: str, load_date: dt.date,

@@ -128,3 +128,18 @@ def test_csv_feed_is_read_as_text_and_typed_like_parquet(spark, tmp_path):
 def test_stream_jobs_run_over_a_feed_folder(spark):
     hist = jobs.standings_history_stream(spark, data_root("sf0.001"))
     assert hist.filter(F.col("is_current")).groupBy("team").count().filter("count > 1").count() == 0
+
+
+def test_incremental_history_of_a_second_load_equals_a_full_replay(spark, tmp_path):
+    from starforge.operators import history as H
+
+    root = data_root("sf0.001")
+    feeds = P.Feeds.from_tables(spark, root)
+    wh = str(tmp_path / "warehouse")
+    latest = feeds.matches.agg(F.max("feed_date")).first()[0]
+    P.daily_load_run(spark, feeds, wh, latest - dt.timedelta(days=200))
+    second = P.daily_load_run(spark, feeds, wh, latest)
+    stored = spark.read.parquet(f"{second.run_folder}/dim_team")
+    full = H.replay_history(H.snapshot_team_rows(feeds.as_of(latest).standings))
+    assert H.same_versions(stored.select(*H.HISTORY_COLUMNS), full.select(*H.HISTORY_COLUMNS))
+    assert stored.count() == full.count()
