@@ -137,7 +137,7 @@ def test_incremental_history_of_a_second_load_equals_a_full_replay(spark, tmp_pa
     feeds = P.Feeds.from_tables(spark, root)
     wh = str(tmp_path / "warehouse")
     latest = feeds.matches.agg(F.max("feed_date")).first()[0]
-    P.daily_load_run(spark, feeds, wh, latest - dt.timedelta(days=200))
+    P.daily_load_run(spark, feeds, wh, latest - dt.timedelta(days=400))
     second = P.daily_load_run(spark, feeds, wh, latest)
     stored = spark.read.parquet(f"{second.run_folder}/dim_team")
     full = H.replay_history(H.snapshot_team_rows(feeds.as_of(latest).standings))
