@@ -19,7 +19,6 @@ from starforge.plans.common import (
     all_matches,
     integer_text_sql,
     latest_feed_date,
-    standings_sql,
     table,
 )
 from starforge.session import scratch_folder

@@ -1,7 +1,5 @@
 """Estimates against exact counts, and ratings against a plain sequential replay."""
 
-import duckdb
-from pyspark.sql import functions as F
 
 from starforge.plans import reports
 from starforge.plans.common import MATCHES_SQL, league_match_rows
