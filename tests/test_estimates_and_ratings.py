@@ -1,6 +1,5 @@
 """Estimates against exact counts, and ratings against a plain sequential replay."""
 
-
 from starforge.plans import reports
 from starforge.plans.common import MATCHES_SQL, league_match_rows
 from tests.oracle import data_root, duckdb_rows
