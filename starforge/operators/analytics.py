@@ -282,7 +282,7 @@ def _gpa() -> Column:
 
 def sale_candidates(facts: DataFrame, quantile: float = 0.25) -> DataFrame:
     """Bottom ``quantile`` of their position for both appearances and goals per appearance."""
-    g = player_groups(facts).withColumn("gpa", _gpa())
+    g = player_groups(facts).filter(F.col("appearances") >= 0).withColumn("gpa", _gpa())
     w_app = Window.partitionBy(*LS, "position").orderBy("appearances")
     w_gpa = Window.partitionBy(*LS, "position").orderBy("gpa")
     g = (g.withColumn("appearances_pct", F.percent_rank().over(w_app))
@@ -300,7 +300,7 @@ def player_of_the_season(facts: DataFrame, dim_team: DataFrame, k: int = 1) -> D
     g = f.groupBy(*PLAYER_GROUP).agg(
         F.sum("goals").cast("long").alias("goals"),
         F.sum("appearances").cast("long").alias("appearances"),
-        F.max("_sf_points").alias("team_points")).withColumn("gpa", _gpa())
+        F.max("_sf_points").alias("team_points")).filter(F.col("appearances") >= 0).withColumn("gpa", _gpa())
     w = Window.partitionBy(*LS).orderBy(
         F.desc("goals"), F.desc("gpa"), F.desc_nulls_last("team_points"),
         F.asc("player"), F.asc("jersey_no"), F.asc("position"))

@@ -161,16 +161,3 @@ def conform_columns(df: DataFrame, spec: list[tuple[str, str, str]]) -> DataFram
     failing the load; the column rules report it afterwards.
     """
     return df.select(*[F.col(src).try_cast(typ).alias(dst) for src, dst, typ in spec])
-
-
-class TooManyRejects(ValueError):
-    """A delivered file had more unreadable lines than the load accepts."""
-
-
-def typed_with_limit(typed: DataFrame, max_errors: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Split typed lines into rows and rejects; refuse the file beyond ``max_errors`` rejects."""
-    rows, rejects = split_usable(typed)
-    n = rejects.select("line_id").distinct().limit(max_errors + 1).count()
-    if n > max_errors:
-        raise TooManyRejects(f"more than {max_errors} rejected lines")
-    return rows, rejects

@@ -38,6 +38,14 @@ from starforge.sources import tables as T
 
 FACT_MATCH_COLUMNS = ["league_code", "season", "date_key", "match_date", "home_team",
                       "away_team", "home_goals", "away_goals"]
+# Declared, because a fact without rows has no file to read its columns from.
+FACT_SCHEMAS = {
+    "fact_match_results": "league_code string, season string, match_date date, home_team string, away_team string, "
+                          "home_goals int, away_goals int, match_key long, date_key int",
+    "fact_player_season": "line_id long, league_code string, date_key int, team string, player string, "
+                          "jersey_no int, position string, " + ", ".join(f"{c} int" for c in L.PLAYER_COUNTS)
+                          + ", season string",
+}
 
 
 @dataclass
@@ -127,7 +135,8 @@ def stage_inputs(spark: SparkSession, feeds: Feeds, folder: str) -> Staged:
         f"{folder}/match_lines": L.distinct_lines(L.typed_match_lines(feeds.matches)),
         f"{folder}/standings_accepted": H.snapshot_team_rows(feeds.standings),
         f"{folder}/standings_lines": feeds.standings.select(
-            "line_id", "league_code", "snapshot_date").dropDuplicates(["line_id"]),
+            "line_id", "league_code", "snapshot_date",
+            (F.trim("team") != "").alias("has_team")).dropDuplicates(["line_id"]),
         f"{folder}/player_lines": cleaned,
     })
     read = spark.read.parquet
@@ -164,8 +173,13 @@ def build_star(staged: Staged, previous: dict[str, DataFrame] | None = None) ->
     refused = staged.standings_lines.join(
         accepted.select("league_code", "snapshot_date").distinct(),
         ["league_code", "snapshot_date"], "left_anti")
+    teamless = staged.standings_lines.filter(~F.coalesce("has_team", F.lit(False))).join(
+        accepted.select("league_code", "snapshot_date").distinct(),
+        ["league_code", "snapshot_date"], "left_semi")
     refused_lines = refused.select("line_id", F.lit("standings_feed").alias("feed"),
-                                   F.lit("refused_snapshot").alias("reject_reason"))
+                                   F.lit("refused_snapshot").alias("reject_reason")).unionByName(
+        teamless.select("line_id", F.lit("standings_feed").alias("feed"),
+                        F.lit("no_team").alias("reject_reason")))
 
     prev = previous or {}
     history = merge_history(accepted, prev.get("dim_team"), prev.get("applied_snapshots"))
@@ -238,13 +252,18 @@ def merge_history(accepted: DataFrame, stored: DataFrame | None,
     return H.replay_history(versions.unionByName(rows))
 
 
+def read_fact(spark: SparkSession, run_folder: str, name: str) -> DataFrame:
+    """A fact table of a run, with its declared columns."""
+    return spark.read.schema(FACT_SCHEMAS[name]).parquet(f"{run_folder}/{name}")
+
+
 def check_fact_keys(spark: SparkSession, folder: str) -> None:
     """Every fact key must have its dimension member before the run is published."""
-    fm = spark.read.parquet(f"{folder}/fact_match_results")
+    fm = read_fact(spark, folder, "fact_match_results")
     teams = spark.read.parquet(f"{folder}/dim_team_keys").select("team")
     report = Q.foreign_key_violations(
         fm.select(F.col("match_key").alias("line_id"), "home_team", "away_team"),
-        spark.read.parquet(f"{folder}/fact_player_season").withColumn(
+        read_fact(spark, folder, "fact_player_season").withColumn(
             "team", F.trim(F.col("team"))),
         teams)
     Q.fail_on_violations(report, "fact keys without a dimension member")
@@ -320,12 +339,14 @@ def resume_nightly_loads(spark: SparkSession, feeds: Feeds, warehouse_root: str,
 
     After a run stopped midway its folder was never published, so readers
     still see the last good run; the day is simply run again. Days already
-    published are skipped, so calling this twice applies nothing twice.
+    published are skipped, so calling this twice applies nothing twice. So
+    are days before the newest published one: its load has read their files,
+    and publishing them now would take readers back.
     """
     done = published_load_dates(spark, warehouse_root)
     results = []
     for d in sorted(set(days)):
-        if d in done:
+        if done and d <= max(done):
             continue
         results.append(daily_load_run(spark, feeds, warehouse_root, d, warehouse))
     return results
@@ -341,7 +362,7 @@ def latest_match_fact(spark: SparkSession, warehouse_root: str) -> DataFrame:
 
 def read_match_fact(spark: SparkSession, run_folder: str) -> DataFrame:
     """The match fact of a published run, in its published column order."""
-    f = spark.read.parquet(f"{run_folder}/fact_match_results")
+    f = read_fact(spark, run_folder, "fact_match_results")
     return f.select(*[F.col(c).cast("int") if c == "date_key" else F.col(c)
                       for c in FACT_MATCH_COLUMNS])
 
@@ -364,6 +385,13 @@ def preview_facts(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("row_number"), *FACT_MATCH_COLUMNS)
 
 
+def newest_line_date(feeds: Feeds) -> dt.date:
+    """The first day on which a load sees every delivered line."""
+    days = [feeds.matches.agg(F.max("feed_date")), feeds.players.agg(F.max("feed_date")),
+            feeds.standings.agg(F.max("received_at").cast("date"))]
+    return max(d for d in (df.first()[0] for df in days) if d is not None)
+
+
 def warehouse_reload(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild dimensions and facts over a stored warehouse; return the player fact.
 
@@ -375,8 +403,8 @@ def warehouse_reload(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_feed_date(spark, root)
     wh = scratch_folder(spark, "warehouse")
     daily_load_run(spark, feeds, wh, latest - dt.timedelta(days=365))
-    result = daily_load_run(spark, feeds, wh, latest)
-    f = spark.read.parquet(f"{result.run_folder}/fact_player_season")
+    result = daily_load_run(spark, feeds, wh, newest_line_date(feeds))
+    f = read_fact(spark, result.run_folder, "fact_player_season")
     return f.select("line_id", "league_code", "season", F.col("date_key").cast("int"), "team",
                     "player", "jersey_no", "position", *L.PLAYER_COUNTS)
 

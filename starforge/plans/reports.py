@@ -358,7 +358,7 @@ FROM g"""
 SALE_CANDIDATES_SQL = PLAYER_FACTS_SQL + """,
 g AS (SELECT league_code, season, player, jersey_no, position, CAST(sum(goals) AS BIGINT) AS goals,
         CAST(sum(appearances) AS BIGINT) AS appearances
-      FROM facts GROUP BY ALL),
+      FROM facts GROUP BY ALL HAVING sum(appearances) >= 0),
 h AS (SELECT *, CASE WHEN appearances = 0 THEN 0.0 ELSE goals / appearances END AS gpa FROM g),
 p AS (SELECT *,
         percent_rank() OVER (PARTITION BY league_code, season, position ORDER BY appearances) AS appearances_pct,
@@ -390,7 +390,7 @@ g AS (
   SELECT f.league_code, f.season, f.player, f.jersey_no, f.position,
     CAST(sum(f.goals) AS BIGINT) AS goals, CAST(sum(f.appearances) AS BIGINT) AS appearances,
     max(d.points) AS team_points
-  FROM facts f LEFT JOIN dim_team d ON d.team_name = trim(f.team) GROUP BY ALL
+  FROM facts f LEFT JOIN dim_team d ON d.team_name = trim(f.team) GROUP BY ALL HAVING sum(f.appearances) >= 0
 ),
 h AS (SELECT *, CASE WHEN appearances = 0 THEN 0.0 ELSE goals / appearances END AS gpa FROM g),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY league_code, season

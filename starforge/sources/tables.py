@@ -51,9 +51,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Write a table partitioned by ``by``, clustering each partition's files."""
-    (df.repartition(*by).sortWithinPartitions(*by)
-     .write.mode("errorifexists").partitionBy(*by).parquet(path))
+    """Write a table partitioned by ``by``.
+
+    Rows are gathered by ``by`` so that a partition has few files, but a large
+    partition is split over several tasks at the session's advisory size.
+    """
+    gather(df, by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+
+
+def gather(df: DataFrame, by: list[str]) -> DataFrame:
+    """Bring rows with equal ``by`` together, in several tasks where there are many."""
+    return df.hint("rebalance", *by)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -63,13 +71,13 @@ def append_table(df: DataFrame, path: str) -> None:
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace only the partitions present in ``df``; all others keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gather(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
-    """A sortable, unique run folder name."""
-    t = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
+    """A unique run folder name that sorts by time, to the microsecond."""
+    t = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
     return f"run-{t}-{uuid.uuid4().hex[:8]}"
 
 

@@ -102,6 +102,10 @@ class HistoryStore:
         lines = batch.persist()
         try:
             applied = self.applied(spark)
+            if applied is not None and not applied.filter(F.col("epoch") == epoch_id).isEmpty():
+                # The batch had stopped after its last table: only the marker is missing.
+                T.write_text_file(spark, f"{marker}/_DONE", "ok")
+                return
             verdicts = snapshot_verdicts(lines, applied).persist()
             T.write_table(verdicts, f"{marker}/verdicts/{T.new_run_id()}")
             ok = verdicts.filter(F.col("skip_reason").isNull())

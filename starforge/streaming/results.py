@@ -65,14 +65,16 @@ class ResultStore:
         typed = L.typed_match_lines(batch).persist()
         try:
             rejects = typed.filter(F.col("reject_reason").isNotNull()).select(
-                "line_id", "feed_date", "reject_reason", F.lit(epoch_id).alias("epoch"))
-            T.append_table(rejects, self.quarantine)
+                "line_id", "feed_date", "reject_reason")
+            refused = f"{self.quarantine}/epoch={epoch_id}"
+            if not T.path_exists(spark, f"{refused}/_SUCCESS"):  # a replayed batch has written them
+                T.append_table(rejects, refused)
             usable = (typed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
                       .withColumn("match_month", F.trunc("match_date", "MM")))
             months = [r[0] for r in usable.select("match_month").distinct().collect()]
             if not months:
                 return
-            (usable.repartition("match_month").write.mode("append")
+            (T.gather(usable, ["match_month"]).write.mode("append")
              .partitionBy("match_month").parquet(self.lines))
             self._refresh_months(spark, months)
         finally:
@@ -83,21 +85,19 @@ class ResultStore:
         m = M.latest_per_match(stored, count_lines=True)
         m = (m.withColumn("season", season_of("match_date"))
              .withColumn("match_month", F.trunc("match_date", "MM")))
-        T.overwrite_partitions(m.repartition("match_month"), self.matches, ["match_month"])
+        T.overwrite_partitions(m, self.matches, ["match_month"])
         matches = spark.read.parquet(self.matches)
         touched = matches.filter(F.col("match_month").isin(months))
         goals = touched.groupBy("league_code", "match_date", "match_month").agg(
             F.count(F.lit(1)).alias("matches"),
             F.sum(F.col("home_goals") + F.col("away_goals")).cast("long").alias("goals"))
-        T.overwrite_partitions(goals.repartition("match_month"), self.daily_goals,
-                               ["match_month"])
+        T.overwrite_partitions(goals, self.daily_goals, ["match_month"])
         if self.league_codes is not None:
             seasons = touched.select("league_code", "season").distinct().join(
                 self.league_codes, "league_code", "left_semi")
             rows = matches.join(seasons, ["league_code", "season"], "left_semi")
             tables = A.season_tables(M.team_match_rows(rows))
-            T.overwrite_partitions(tables.repartition("season", "league_code"), self.standings,
-                                   ["season", "league_code"])
+            T.overwrite_partitions(tables, self.standings, ["season", "league_code"])
 
 
 def run_result_stream(spark: SparkSession, feed_folder: str, store: ResultStore,

@@ -36,12 +36,7 @@ def test_folded_lookup_ignores_case_and_trailing_spaces(spark):
                          fold_case=True).count() == 2
 
 
-def test_conform_columns_and_error_limit(spark):
+def test_conform_columns(spark):
     df = spark.createDataFrame([("1", "x"), ("oops", "y")], "a string, b string")
     out = L.conform_columns(df, [("a", "pos", "int"), ("b", "team", "string")]).collect()
     assert [tuple(r) for r in out] == [(1, "x"), (None, "y")]
-    feed = league.match_feed(spark, league.MATCHES + [("32-Jan-2022", "Alder", "1:0", "Birch")])
-    rows, rejects = L.typed_with_limit(L.match_lines_typed(feed), max_errors=1)
-    assert rows.count() == 6 and rejects.count() == 1
-    with pytest.raises(L.TooManyRejects):
-        L.typed_with_limit(L.match_lines_typed(feed), max_errors=0)

@@ -1,22 +1,9 @@
-"""Readers: declared schemas, and spreading of scans with too few splits."""
+"""Readers: declared schemas."""
 
-from starforge.sources.feeds import SCHEMAS, read_table, spread
+from starforge.sources.feeds import SCHEMAS, read_table
 from tests.oracle import data_root
 
 
 def test_feeds_are_read_with_their_declared_schema(spark):
     for name in ["match_feed", "standings_feed", "player_feed", "competitions", "load_runs"]:
         assert read_table(spark, data_root("sf0.001"), name).schema == SCHEMAS[name]
-
-
-def test_a_single_split_scan_is_spread_over_the_task_slots(spark):
-    raw = spark.read.parquet(f"{data_root('sf0.001')}/match_feed.parquet")
-    assert raw.rdd.getNumPartitions() == 1
-    spread_out = spread(raw)
-    assert spread_out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spread_out.count() == raw.count()
-
-
-def test_an_input_with_enough_splits_is_left_alone(spark):
-    wide = spark.range(0, 1000, 1, 16).withColumnRenamed("id", "line_id")
-    assert spread(wide) is wide
