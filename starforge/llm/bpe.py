@@ -34,7 +34,7 @@ SPLIT = regex.compile(PATTERN.replace(r"[^\s", "[^" + SPACE).replace(r"\S", f"[^
 #: A space amid white space, where a text can't be cut before it is split by the pattern.
 UNCUTTABLE = regex.compile(r"[S] [S]".replace("S", SPACE))
 #: Encoded words that a worker remembers, the longest word among them, and remembered pairs of tokens.
-REMEMBERED, LONGEST_REMEMBERED, REMEMBERED_PAIRS = 800_000, 64, 500_000
+REMEMBERED, LONGEST_REMEMBERED, REMEMBERED_PAIRS = 550_000, 64, 350_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:

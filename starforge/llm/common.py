@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from starforge.session import checkpoint_root
 
 #: Bytes of input that one vectorised step works on, which bounds a worker's memory.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 
 def materialize(df: DataFrame) -> DataFrame:

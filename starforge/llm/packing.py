@@ -10,7 +10,6 @@ length.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -31,8 +30,8 @@ END = 0
 RANK_GROUPS = 256
 
 
-@functools.lru_cache(maxsize=2)
 def encoder_of(data: bytes) -> TextEncoder:
+    """An encoder for one task; the words that it remembers go with it."""
     encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=read_ranks(data), special_tokens={})
     return TextEncoder(encoding.encode_ordinary)
 
