@@ -5,9 +5,12 @@ compared. Each tree of the forest lists all classes in the order of a label,
 a sequence of MinHash values, so that similar sets stand near each other: the
 longer the common prefix of two labels, the nearer. Neighbours that share at
 least ``DEPTH`` values are candidates. In a crowded region the nearest ones
-share more values, so the depth adapts to the region. Of a class's nearest
-neighbours, the most similar by sketch are checked on the full sets, and the
-links that hold are joined to components.
+share more values, so the depth adapts to the region.
+
+Candidates are checked on their full sets in two passes. The first takes the few
+neighbours of a class that are most similar by sketch, which joins nearly all of
+a crowded group to one component. The second returns to the classes with more
+similar neighbours than that, and checks all those still in another component.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ SIMILAR = 75
 #: Orders of the forest, values that neighbours share at least, and values in a label.
 TREES, DEPTH, LABEL = HASHES // 2, 2, 7
 #: Neighbours on one side that a class is compared with by sketch in each order, and how many
-#: of them are checked in full. All orders together give each class up to 180 partners.
+#: of them the first pass checks in full.
 NEIGHBOURS, CHECKED = 64, 3
 #: Places of two sketches that agree at least: similar sets agree in 46 of 60 on average, and
 #: in fewer than 33 once in ten thousand times.
@@ -60,23 +63,29 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per class and tree: label, sketch (four bits of each value), class."""
+    """One row per class and tree: label, sketch (four bits of each value), and the columns but the signature."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            values = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int32).reshape(-1, HASHES)
+            values = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.int32).reshape(-1, HASHES)
             trees = np.broadcast_to(np.arange(TREES, dtype=np.uint8)[None, :, None], (len(values), TREES, 1))
             labels = values[:, _PLACES].astype(">i4", order="C").view(np.uint8).reshape(len(values), TREES, -1)
             sketch = (values[:, ::2] & 15 | (values[:, 1::2] & 15) << 4).astype(np.uint8)
+            names = part.drop_columns("signature")
+            repeated = pa.array(np.repeat(np.arange(len(values)), TREES))
             yield pa.RecordBatch.from_arrays(
                 [_binary(np.concatenate([trees, labels], 2).reshape(len(values) * TREES, -1)),
-                 _binary(np.repeat(sketch, TREES, 0)),
-                 part.column(0).take(pa.array(np.repeat(np.arange(len(values)), TREES)))],
-                names=["label", "sketch", "shingle_set"])
+                 _binary(np.repeat(sketch, TREES, 0)), *[c.take(repeated) for c in names.columns]],
+                names=["label", "sketch", *names.schema.names])
+
 
+def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of classes that stand near each other in sorted labels and have similar sketches.
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes that stand near each other in sorted labels and have similar sketches."""
+    Each class is paired with its ``checked`` most similar neighbours. Classes of
+    further similar pairs are returned as pairs with themselves. Rows with equal
+    values in the last column (the class or its component) need no link.
+    """
     region = 1 + 4 * DEPTH
     before: pa.Table | None = None
     for batch in batches:
@@ -89,34 +98,59 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(n, -1)
             sketch = np.concatenate([packed & 15, packed >> 4], 1)
             changes = np.concatenate([[0], np.cumsum((label[1:] != label[:-1]).any(1))])
+            linked = np.frombuffer(b"".join(rows.column(rows.num_columns - 1).to_pylist()), np.int64).reshape(n, 2)
             agree = np.zeros((NEIGHBOURS, n), np.int16)
             for back in range(1, min(NEIGHBOURS, n - 1) + 1):
                 at = np.flatnonzero(changes[back:] == changes[:-back]) + back
                 at = at[at >= old]
                 if not len(at):
                     break
+                at = at[(linked[at] != linked[at - back]).any(1)]
                 agree[back - 1, at] = (sketch[at] == sketch[at - back]).sum(1)
-            found = set()
-            for row in np.argsort(-agree, axis=0, kind="stable")[:CHECKED]:
-                for at in np.flatnonzero(agree[row, np.arange(n)] >= AGREE):
-                    found.add(tuple(sorted((names[at], names[at - row[at] - 1]))))
+            found, further = set(), np.zeros(n, bool)
+            for rank, row in enumerate(np.argsort(-agree, axis=0, kind="stable")):
+                similar = np.flatnonzero(agree[row, np.arange(n)] >= AGREE)
+                if not len(similar):
+                    break
+                partners = similar - row[similar] - 1
+                if rank < checked:
+                    found.update(tuple(sorted((names[a], names[b]))) for a, b in zip(similar, partners))
+                else:
+                    further[similar] = further[partners] = True
             before = rows.slice(max(0, n - NEIGHBOURS))
-            pairs = sorted(p for p in found if p[0] != p[1])
+            pairs = sorted(found | {(names[at], names[at]) for at in np.flatnonzero(further)})
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)],
                                              names=["a", "b"])
 
 
-def candidate_pairs(marks: DataFrame) -> DataFrame:
+def candidate_pairs(classes: DataFrame, checked: int) -> DataFrame:
     """Distinct pairs of classes that are neighbours in some order of the forest.
 
+    ``classes`` has columns signature, shingle_set and, in the second pass,
+    component. A class with more than ``checked`` similar neighbours, and each
+    of those neighbours, is also paired with itself.
+
     Each order is dealt out by ranges of labels, so a crowded region is split
     like any other. Neighbours that a border parts meet in other orders.
     """
-    classes = marks.where("n_shingles > 0").select("shingle_set", "signature").dropDuplicates(["shingle_set"])
-    labels = classes.mapInArrow(_labels, "label binary, sketch binary, shingle_set binary")
+    names = [f"{name} binary" for name in classes.columns if name != "signature"]
+    labels = classes.mapInArrow(_labels, ", ".join(["label binary", "sketch binary", *names]))
     partitions = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (labels.repartitionByRange(partitions, "label", "shingle_set").sortWithinPartitions("label", "shingle_set")
-            .mapInArrow(_neighbours, "a binary, b binary").distinct())
+            .mapInArrow(lambda batches: _neighbours(batches, checked), "a binary, b binary").distinct())
+
+
+def linked_classes(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The component of every class that has a link: node, component."""
+    classes = marks.where("n_shingles > 0").select("signature", "shingle_set").dropDuplicates(["shingle_set"])
+    pairs = materialize(candidate_pairs(classes, CHECKED))
+    first = connected_components(confirmed_links(docs, marks, pairs.where("a != b")))
+    crowded = (classes.join(pairs.where("a = b").select(F.col("a").alias("shingle_set")), "shingle_set", "left_semi")
+               .join(first, F.col("shingle_set") == F.col("node"), "left")
+               .select("signature", "shingle_set", F.coalesce("component", "shingle_set").alias("component")))
+    others = materialize(candidate_pairs(crowded, NEIGHBOURS))
+    return connected_components(confirmed_links(docs, marks, others).unionByName(
+        first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def confirmed_links(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -154,9 +188,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame) -> DataFrame:
     marks = materialize(shingle_marks(docs))
-    links = confirmed_links(docs, marks, materialize(candidate_pairs(marks)))
     classes = (marks.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("least"))
-               .join(connected_components(links), F.col("shingle_set") == F.col("node"), "left")
+               .join(linked_classes(docs, marks), F.col("shingle_set") == F.col("node"), "left")
                .select("shingle_set", "least", F.coalesce("component", "shingle_set").alias("component")))
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     return (marks.drop("signature")
