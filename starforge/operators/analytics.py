@@ -316,3 +316,33 @@ def team_player_totals(facts: DataFrame) -> DataFrame:
         *[F.sum(c).cast("long").alias(c) for c in
           ["goals", "appearances", "substitutions", "yellow_cards", "red_cards"]],
         F.count_if(F.col("red_cards") > 0).alias("sent_off"))
+
+
+def results_by_opponent_position(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Matches and points of each team against sides above it, below it, and all others.
+
+    ``rows`` are team-perspective match rows. A side's position on a date is that
+    of the version opened last by then: versions and match rows are read in date
+    order, team by team, so no match is joined to every version.
+    """
+    versions = history.select("team", F.col("valid_from").alias("match_date"), F.col("pos").alias("version_pos"))
+    by_date = (Window.partitionBy("team").orderBy("match_date")
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = (rows.unionByName(versions, allowMissingColumns=True)
+              .withColumn("own_pos", F.last("version_pos", ignorenulls=True).over(by_date))
+              .filter(F.col("venue").isNotNull()))
+    home = F.when(F.col("venue") == "home", F.col("team")).otherwise(F.col("opponent"))
+    away = F.when(F.col("venue") == "home", F.col("opponent")).otherwise(F.col("team"))
+    sides = Window.partitionBy("league_code", "match_date", home, away).orderBy("venue")
+    other_pos = F.coalesce(F.lead("own_pos").over(sides), F.lag("own_pos").over(sides))
+    grouped = placed.withColumn("other_pos", other_pos).withColumn(
+        "side", F.when(F.col("other_pos") < F.col("own_pos"), "above")
+        .when(F.col("other_pos") > F.col("own_pos"), "below").otherwise("other"))
+    totals = []
+    for side in ("above", "below", "other"):
+        here = F.col("side") == side
+        played, points = F.count_if(here), F.sum(F.when(here, F.col("points")).otherwise(0))
+        totals += [played.alias(f"{side}_played"), points.alias(f"{side}_points")]
+        if side != "other":
+            totals.append(F.try_divide(points.cast("double"), played).alias(f"{side}_ppm"))
+    return grouped.groupBy("league_code", "season", "team").agg(*totals)

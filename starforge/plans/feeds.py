@@ -431,3 +431,32 @@ SELECT line_id, league_code, match_date, home_team, away_team, home_goals, away_
   'loaded' AS load_status
 FROM u WHERE feed_date = (SELECT f FROM f)
   AND line_id NOT IN (SELECT line_id FROM u WHERE feed_date < (SELECT f FROM f))"""
+
+
+def team_name_repair(spark: SparkSession, root: str, distance: int = 1) -> DataFrame:
+    """The known team that each unknown team name most likely stands for."""
+    return Q.team_name_repair(table(spark, root, "match_feed"), table(spark, root, "player_feed"),
+                              table(spark, root, "standings_feed"), distance)
+
+
+TEAM_NAME_REPAIR_SQL = """
+WITH known AS (SELECT DISTINCT trim(team) AS team FROM standings_feed WHERE trim(team) <> ''),
+uses AS (
+  SELECT 'm' AS feed, line_id, trim(home_team) AS name FROM match_feed
+  UNION SELECT 'm', line_id, trim(away_team) FROM match_feed
+  UNION SELECT 'p', line_id, trim(team) FROM player_feed
+),
+unknown AS (
+  SELECT name, count(*) AS lines FROM uses WHERE name <> '' AND name NOT IN (SELECT team FROM known) GROUP BY name
+),
+near AS (
+  SELECT name, team, levenshtein(lower(name), lower(team)) AS d FROM unknown, known
+  WHERE abs(length(name) - length(team)) <= 1 AND levenshtein(lower(name), lower(team)) <= 1
+),
+best AS (
+  SELECT name, count(*) AS candidates, min(d) AS d, count(*) FILTER (WHERE d = least_d) AS n, arg_min(team, d) AS team
+  FROM (SELECT *, min(d) OVER (PARTITION BY name) AS least_d FROM near) GROUP BY name
+)
+SELECT name AS unknown_name, lines, coalesce(candidates, 0) AS candidates, CAST(d AS INTEGER) AS distance,
+  CASE WHEN n = 1 THEN team END AS suggestion
+FROM unknown LEFT JOIN best USING (name)"""

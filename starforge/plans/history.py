@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators import analytics as A
 from starforge.operators import feed_reports as FR
 from starforge.operators import history as H
+from starforge.operators import keys as K
 from starforge.operators import lines as L
 from starforge.operators import star as S
 from starforge.plans.common import (
@@ -150,6 +152,34 @@ def match_team_versions(spark: SparkSession, root: str,
                        "away_points_then")
 
 
+def results_by_opponent_position(spark: SparkSession, root: str,
+                                 load_date: dt.date = MATCH_VERSIONS_LOAD_DATE) -> DataFrame:
+    """Each team's points against opponents that stood above or below it on the match date."""
+    return A.results_by_opponent_position(team_rows(spark, root), history_up_to(spark, root, load_date))
+
+
+def team_version_keys(spark: SparkSession, root: str, stored_date: dt.date = dt.date(2024, 7, 31),
+                      load_date: dt.date = MATCH_VERSIONS_LOAD_DATE) -> DataFrame:
+    """Team versions with surrogate keys that continue after those of the stored history.
+
+    The history of ``stored_date`` is keyed and stored first. The load keeps
+    its keys, numbers the versions opened since, and stores the result.
+    """
+    from starforge.session import scratch_folder
+    from starforge.sources import tables as T
+
+    store = scratch_folder(spark, "keyed-history")
+    stored = None
+    for day in (stored_date, load_date):
+        versions = history_up_to(spark, root, day)
+        keys = K.continue_keys(versions, stored, ["team", "valid_from"], "version_key")
+        run = f"{store}/runs/{T.new_run_id()}"
+        T.write_table(versions.join(keys, ["team", "valid_from"]), f"{run}/history")
+        T.publish_run(spark, run)
+        stored = spark.read.parquet(f"{run}/history")
+    return stored.select("version_key", "team", "valid_from", "valid_to", "is_current", "pos", "points")
+
+
 def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Changed, new and gone teams of every accepted snapshot against the previous one."""
     return FR.snapshot_change_counts(accepted_team_rows(spark, root))
@@ -409,3 +439,32 @@ c AS (SELECT team, count(*) AS n FROM hist GROUP BY team),
 t AS (SELECT team FROM c ORDER BY n DESC, team COLLATE "C" LIMIT 1)
 SELECT *, CAST(row_number() OVER (ORDER BY valid_from) AS INTEGER) AS version_number
 FROM hist WHERE team = (SELECT team FROM t)"""
+
+RESULTS_BY_OPPONENT_POSITION_SQL = "WITH " + MATCHES_SQL + "," + history_sql("DATE '2025-07-31'") + """,
+sided AS (
+  SELECT t.league_code, t.season, t.team, t.points, a.pos AS own, b.pos AS other
+  FROM tmr t
+  LEFT JOIN hist a ON a.team = t.team AND t.match_date BETWEEN a.valid_from AND a.valid_to
+  LEFT JOIN hist b ON b.team = t.opponent AND t.match_date BETWEEN b.valid_from AND b.valid_to
+),
+g AS (
+  SELECT league_code, season, team,
+    count(*) FILTER (WHERE other < own) AS above_played,
+    CAST(coalesce(sum(points) FILTER (WHERE other < own), 0) AS BIGINT) AS above_points,
+    count(*) FILTER (WHERE other > own) AS below_played,
+    CAST(coalesce(sum(points) FILTER (WHERE other > own), 0) AS BIGINT) AS below_points,
+    count(*) AS n, CAST(sum(points) AS BIGINT) AS p
+  FROM sided GROUP BY ALL
+)
+SELECT league_code, season, team, above_played, above_points, above_points / nullif(above_played, 0) AS above_ppm,
+  below_played, below_points, below_points / nullif(below_played, 0) AS below_ppm,
+  n - above_played - below_played AS other_played, p - above_points - below_points AS other_points
+FROM g"""
+
+TEAM_VERSION_KEYS_SQL = "WITH " + history_sql("DATE '2025-07-31'") + """,
+stored AS (
+  SELECT team, valid_from FROM (WITH """ + history_sql("DATE '2024-07-31'") + """ SELECT team, valid_from FROM hist)
+)
+SELECT row_number() OVER (ORDER BY s.team IS NULL, h.team COLLATE "C", h.valid_from) AS version_key,
+  h.team, h.valid_from, h.valid_to, h.is_current, h.pos, h.points
+FROM hist h LEFT JOIN stored s ON s.team = h.team AND s.valid_from = h.valid_from"""

@@ -133,7 +133,15 @@ def run_history_stream(spark: SparkSession, feed_folder: str, store: HistoryStor
 
 
 def skipped_snapshots(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    """Snapshots the stream refused, with the reason."""
-    v = spark.read.parquet(f"{store.root}/batches/*/verdicts/*")
-    return v.filter(F.col("skip_reason").isNotNull()).dropDuplicates(
-        ["league_code", "snapshot_date", "arrival"])
+    """Snapshots the stream refused, each with its first arrival and the reason.
+
+    A replayed batch or a re-sent file may have judged a snapshot again; only
+    its first verdict counts, and an applied snapshot is never listed.
+    """
+    snapshot = ["league_code", "snapshot_date"]
+    verdicts = spark.read.parquet(f"{store.root}/batches/*/verdicts/*").filter(F.col("skip_reason").isNotNull())
+    applied = store.applied(spark)
+    if applied is not None:
+        verdicts = verdicts.join(applied, snapshot, "left_anti")
+    first = F.min(F.struct("arrival", "skip_reason"))
+    return verdicts.groupBy(*snapshot).agg(first.alias("v")).select(*snapshot, "v.arrival", "v.skip_reason")

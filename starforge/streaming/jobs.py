@@ -45,6 +45,14 @@ def standings_history_stream(spark: SparkSession, root: str) -> DataFrame:
     return store.latest_history(spark)
 
 
+def skipped_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The standings snapshots that the streamed team history refused, with their reason."""
+    store_root = scratch_folder(spark, "history-stream")
+    store = SH.HistoryStore(store_root)
+    SH.run_history_stream(spark, root, store, f"{store_root}/_checkpoint")
+    return SH.skipped_snapshots(spark, store).withColumnRenamed("skip_reason", "reason")
+
+
 
 # DuckDB statements computing the same final results, used by the tests.
 MATCH_FEED_INGEST_STREAM_SQL = "WITH " + TYPED_LINES_SQL + """,
@@ -114,3 +122,10 @@ SELECT team, league_code, pos, played, won, drawn, lost, goals_for, goals_agains
   last_value(points) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS current_points,
   last_value(pos) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS current_pos
 FROM s WINDOW w AS (PARTITION BY team ORDER BY valid_from)"""
+
+SKIPPED_SNAPSHOTS_SQL = "WITH " + _STREAM_SNAPS + """
+SELECT league_code, snapshot_date, arrival,
+  CASE WHEN coalesce(c, 0) > 0 THEN 'duplicate_team' WHEN bad > 0 THEN 'bad_number' ELSE 'out_of_order' END AS reason
+FROM arrivals JOIN snap_bad USING (league_code, snapshot_date)
+LEFT JOIN snap_conflicts USING (league_code, snapshot_date)
+WHERE (league_code, snapshot_date) NOT IN (SELECT (league_code, snapshot_date) FROM in_order)"""
