@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from starforge.llm import exact, lines, near, pages, urls, vectors
 from starforge.llm.components import connected_components
@@ -28,7 +29,9 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("checked", [near.CHECKED, 0])  # with 0, the second pass has to find every link
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, checked):
+    monkeypatch.setattr(near, "CHECKED", checked)
     rng, texts = random.Random(4), [None, "", "two words", "Two  WORDS"]
     for _ in range(12):
         base = [f"w{rng.randrange(10_000)}" for _ in range(rng.randint(30, 200))]
