@@ -10,7 +10,8 @@ share more values, so the depth adapts to the region.
 Candidates are checked on their full sets in two passes. The first takes the few
 neighbours of a class that are most similar by sketch, which joins nearly all of
 a crowded group to one component. The second returns to the classes with more
-similar neighbours than that, and checks all those still in another component.
+similar neighbours than that, compares them by a longer sketch, and checks all
+similar ones that are still in another component.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from starforge.llm.common import materialize, text_bytes, with_arrow_columns
 from starforge.llm.components import connected_components
-from starforge.llm.shingles import HASHES, shingle_sets, signature
+from starforge.llm.shingles import HASHES, PLACES, long_sketch, shingle_sets, signature
 
 #: Similarity of linked documents, in per cent.
 SIMILAR = 75
@@ -38,6 +39,8 @@ NEIGHBOURS, CHECKED = 64, 3
 #: Places of two sketches that agree at least: similar sets agree in 46 of 60 on average, and
 #: in fewer than 33 once in ten thousand times.
 AGREE = 33
+#: Standard deviations below ``SIMILAR`` at which a long sketch still counts as similar: one in ten thousand.
+STRAY = 3.7
 _PLACES = (np.arange(TREES)[:, None] * DEPTH + np.arange(LABEL)) % HASHES
 
 
@@ -63,13 +66,16 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per class and tree: label, sketch (four bits of each value), and the columns but the signature."""
+    """One row per class and tree: label, short sketch (four bits of each value), and the columns but the signature."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
             values = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.int32).reshape(-1, HASHES)
             trees = np.broadcast_to(np.arange(TREES, dtype=np.uint8)[None, :, None], (len(values), TREES, 1))
-            labels = values[:, _PLACES].astype(">i4", order="C").view(np.uint8).reshape(len(values), TREES, -1)
+            # The values that neighbours must share are written in full; two bytes of the others do for the order.
+            labels = values[:, _PLACES].astype(">i4", order="C").view(np.uint8).reshape(len(values), TREES, LABEL, 4)
+            labels = np.concatenate([labels[:, :, :DEPTH].reshape(len(values), TREES, -1),
+                                     labels[:, :, DEPTH:, 2:].reshape(len(values), TREES, -1)], 2)
             sketch = (values[:, ::2] & 15 | (values[:, 1::2] & 15) << 4).astype(np.uint8)
             names = part.drop_columns("signature")
             repeated = pa.array(np.repeat(np.arange(len(values)), TREES))
@@ -79,6 +85,31 @@ def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["label", "sketch", *names.schema.names])
 
 
+def _short_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Share of equal values in each row of two matrices of short sketches, which hold two in a byte.
+
+    0 where the share is too small for similar sets.
+    """
+    apart = left ^ right
+    equal = (apart & 15 == 0).sum(1) + (apart >> 4 == 0).sum(1)
+    return np.where(equal >= AGREE, equal / HASHES, 0)
+
+
+def _long_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Share of equal places in each row of two matrices of long sketches, among those that either fills.
+
+    0 where the share is too small for similar sets. It strays less from the
+    similarity the fewer shingles there are for a place.
+    """
+    filled = (left | right) != 0
+    n = filled.sum(1)
+    share = ((left == right) & filled).sum(1) / n
+    # The number of shingles that fill so many places, and the variance of the share for it.
+    others = np.maximum(-PLACES * np.log1p(-np.minimum(n, PLACES - 0.5) / PLACES) - 1, 1)
+    variance = SIMILAR / 100 * (1 - SIMILAR / 100) * np.maximum((1 + 1 / others) / n - 1 / others, 0)
+    return np.where(share >= SIMILAR / 100 - STRAY * np.sqrt(variance) - 1 / n, share, 0)
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.RecordBatch]:
     """Pairs of classes that stand near each other in sorted labels and have similar sketches.
 
@@ -95,21 +126,22 @@ def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.
             rows = pa.concat_tables([before, rows]).combine_chunks() if old else rows.combine_chunks()
             n, names = rows.num_rows, rows["shingle_set"].to_pylist()
             label = np.frombuffer(b"".join(rows["label"].to_pylist()), np.uint8).reshape(n, -1)[:, :region]
-            packed = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(n, -1)
-            sketch = np.concatenate([packed & 15, packed >> 4], 1)
+            long = "long_sketch" in rows.column_names
+            agreement = _long_agreement if long else _short_agreement
+            sketch = np.frombuffer(b"".join(rows["long_sketch" if long else "sketch"].to_pylist()), np.uint8).reshape(n, -1)
             changes = np.concatenate([[0], np.cumsum((label[1:] != label[:-1]).any(1))])
             linked = np.frombuffer(b"".join(rows.column(rows.num_columns - 1).to_pylist()), np.int64).reshape(n, 2)
-            agree = np.zeros((NEIGHBOURS, n), np.int16)
+            agree = np.zeros((NEIGHBOURS, n), np.float32)
             for back in range(1, min(NEIGHBOURS, n - 1) + 1):
                 at = np.flatnonzero(changes[back:] == changes[:-back]) + back
                 at = at[at >= old]
                 if not len(at):
                     break
                 at = at[(linked[at] != linked[at - back]).any(1)]
-                agree[back - 1, at] = (sketch[at] == sketch[at - back]).sum(1)
+                agree[back - 1, at] = agreement(sketch[at], sketch[at - back])
             found, further = set(), np.zeros(n, bool)
             for rank, row in enumerate(np.argsort(-agree, axis=0, kind="stable")):
-                similar = np.flatnonzero(agree[row, np.arange(n)] >= AGREE)
+                similar = np.flatnonzero(agree[row, np.arange(n)] > 0)
                 if not len(similar):
                     break
                 partners = similar - row[similar] - 1
@@ -127,7 +159,7 @@ def candidate_pairs(classes: DataFrame, checked: int) -> DataFrame:
     """Distinct pairs of classes that are neighbours in some order of the forest.
 
     ``classes`` has columns signature, shingle_set and, in the second pass,
-    component. A class with more than ``checked`` similar neighbours, and each
+    long_sketch and component. A class with more than ``checked`` similar neighbours, and each
     of those neighbours, is also paired with itself.
 
     Each order is dealt out by ranges of labels, so a crowded region is split
@@ -135,6 +167,8 @@ def candidate_pairs(classes: DataFrame, checked: int) -> DataFrame:
     """
     names = [f"{name} binary" for name in classes.columns if name != "signature"]
     labels = classes.mapInArrow(_labels, ", ".join(["label binary", "sketch binary", *names]))
+    if "long_sketch" in classes.columns:
+        labels = labels.drop("sketch")
     partitions = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (labels.repartitionByRange(partitions, "label", "shingle_set").sortWithinPartitions("label", "shingle_set")
             .mapInArrow(lambda batches: _neighbours(batches, checked), "a binary, b binary").distinct())
@@ -144,31 +178,45 @@ def linked_classes(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """The component of every class that has a link: node, component."""
     classes = marks.where("n_shingles > 0").select("signature", "shingle_set").dropDuplicates(["shingle_set"])
     pairs = materialize(candidate_pairs(classes, CHECKED))
-    first = connected_components(confirmed_links(docs, marks, pairs.where("a != b")))
+    sets = full_sets(docs, marks, pairs)
+    first = connected_components(confirmed_links(sets, pairs.where("a != b")))
     crowded = (classes.join(pairs.where("a = b").select(F.col("a").alias("shingle_set")), "shingle_set", "left_semi")
+               .join(sets.select("shingle_set", "long_sketch"), "shingle_set")
                .join(first, F.col("shingle_set") == F.col("node"), "left")
-               .select("signature", "shingle_set", F.coalesce("component", "shingle_set").alias("component")))
+               .select("signature", "shingle_set", "long_sketch",
+                       F.coalesce("component", "shingle_set").alias("component")))
     others = materialize(candidate_pairs(crowded, NEIGHBOURS))
-    return connected_components(confirmed_links(docs, marks, others).unionByName(
+    return connected_components(confirmed_links(sets, others).unionByName(
         first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
-def confirmed_links(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough; sets are built for classes in pairs only."""
-    ends = pairs.select(F.col("a").alias("shingle_set")).unionByName(pairs.select(F.col("b").alias("shingle_set")))
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The distinct classes in pairs."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
+
+
+def full_sets(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Shingles and long sketch of every class in ``pairs``, stored: shingle_set, shingles, long_sketch."""
     needed = (marks.groupBy("shingle_set").agg(F.min("text_hash").alias("text_hash"))
-              .join(ends.distinct(), "shingle_set", "left_semi").select("text_hash"))
+              .join(_ends(pairs), "shingle_set", "left_semi").select("text_hash"))
 
     def compute(rows: pa.RecordBatch) -> list[pa.Array]:
         sets = shingle_sets(*text_bytes(rows.column("text")))
         return [pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
+                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                pa.array([long_sketch(s).tobytes() for s in sets], pa.binary())]
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(needed, "text_hash", "left_semi")
-    sets = materialize(with_arrow_columns(texts.dropDuplicates(["text_hash"]), [
-        StructField("shingle_set", BinaryType()), StructField("shingles", ArrayType(LongType()))], compute)
-        .select("shingle_set", "shingles").dropDuplicates(["shingle_set"]))
-    side = lambda name: sets.select(F.col("shingle_set").alias(name), F.col("shingles").alias(f"{name}_set"))
+    return materialize(with_arrow_columns(texts.dropDuplicates(["text_hash"]), [
+        StructField("shingle_set", BinaryType()), StructField("shingles", ArrayType(LongType())),
+        StructField("long_sketch", BinaryType())], compute)
+        .select("shingle_set", "shingles", "long_sketch").dropDuplicates(["shingle_set"]))
+
+
+def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    paired = sets.join(_ends(pairs), "shingle_set", "left_semi")
+    side = lambda name: paired.select(F.col("shingle_set").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(100 * common >= SIMILAR * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
