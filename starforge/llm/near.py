@@ -162,15 +162,13 @@ def candidate_pairs(classes: DataFrame, checked: int) -> DataFrame:
     long_sketch and component. A class with more than ``checked`` similar neighbours, and each
     of those neighbours, is also paired with itself.
 
-    Each order is dealt out by ranges of labels, so a crowded region is split
-    like any other. Neighbours that a border parts meet in other orders.
+    Classes that share a region stay in one partition, so no neighbours are parted.
     """
     names = [f"{name} binary" for name in classes.columns if name != "signature"]
     labels = classes.mapInArrow(_labels, ", ".join(["label binary", "sketch binary", *names]))
     if "long_sketch" in classes.columns:
         labels = labels.drop("sketch")
-    partitions = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (labels.repartitionByRange(partitions, "label", "shingle_set").sortWithinPartitions("label", "shingle_set")
+    return (labels.repartition(F.substring("label", 1, 1 + 4 * DEPTH)).sortWithinPartitions("label", "shingle_set")
             .mapInArrow(lambda batches: _neighbours(batches, checked), "a binary, b binary").distinct())
 
 

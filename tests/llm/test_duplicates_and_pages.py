@@ -52,6 +52,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, checked):
     assert near.drop_near_duplicates(docs).count() == len(set(parent))
 
 
+def test_near_duplicates_among_few_texts_and_many_partitions(spark):
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-1])), (3, "other")], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = near.near_duplicates(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.doc_id: r.component_id for r in rows} == {1: 1, 2: 1, 3: 3}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
