@@ -10,8 +10,9 @@ share more values, so the depth adapts to the region.
 Candidates are checked on their full sets in two passes. The first takes the few
 neighbours of a class that are most similar by sketch, which joins nearly all of
 a crowded group to one component. The second returns to the classes with more
-similar neighbours than that, compares them by a longer sketch, and checks all
-similar ones that are still in another component.
+similar neighbours than that, or with more neighbours than the first pass
+looks at. It compares each of them by a longer sketch with all others in its
+regions that are still in another component, and checks all similar ones.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ NEIGHBOURS, CHECKED = 64, 3
 AGREE = 33
 #: Standard deviations below ``SIMILAR`` at which a long sketch still counts as similar: one in ten thousand.
 STRAY = 3.7
+#: Bytes of a label that are equal in a region: its tree and the values that neighbours share.
+REGION = 1 + 4 * DEPTH
 _PLACES = (np.arange(TREES)[:, None] * DEPTH + np.arange(LABEL)) % HASHES
 
 
@@ -110,14 +113,23 @@ def _long_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(share >= SIMILAR / 100 - STRAY * np.sqrt(variance) - 1 / n, share, 0)
 
 
+def _matrix(column: pa.ChunkedArray, kind: type = np.uint8) -> np.ndarray:
+    """Binary values of one length as rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _pair_rows(pairs: set[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    ordered = sorted(pairs)
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in ordered], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.RecordBatch]:
     """Pairs of classes that stand near each other in sorted labels and have similar sketches.
 
     Each class is paired with its ``checked`` most similar neighbours. Classes of
-    further similar pairs are returned as pairs with themselves. Rows with equal
-    values in the last column (the class or its component) need no link.
+    further similar pairs, and those with more neighbours in their region than
+    are compared here, are returned as pairs with themselves.
     """
-    region = 1 + 4 * DEPTH
     before: pa.Table | None = None
     for batch in batches:
         for start in range(0, batch.num_rows, 20_000):
@@ -125,21 +137,19 @@ def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.
             old = before.num_rows if before is not None else 0
             rows = pa.concat_tables([before, rows]).combine_chunks() if old else rows.combine_chunks()
             n, names = rows.num_rows, rows["shingle_set"].to_pylist()
-            label = np.frombuffer(b"".join(rows["label"].to_pylist()), np.uint8).reshape(n, -1)[:, :region]
-            long = "long_sketch" in rows.column_names
-            agreement = _long_agreement if long else _short_agreement
-            sketch = np.frombuffer(b"".join(rows["long_sketch" if long else "sketch"].to_pylist()), np.uint8).reshape(n, -1)
+            label, sketch = _matrix(rows["label"])[:, :REGION], _matrix(rows["sketch"])
             changes = np.concatenate([[0], np.cumsum((label[1:] != label[:-1]).any(1))])
-            linked = np.frombuffer(b"".join(rows.column(rows.num_columns - 1).to_pylist()), np.int64).reshape(n, 2)
             agree = np.zeros((NEIGHBOURS, n), np.float32)
-            for back in range(1, min(NEIGHBOURS, n - 1) + 1):
+            found, further = set(), np.zeros(n, bool)
+            for back in range(1, min(NEIGHBOURS + 1, n - 1) + 1):
                 at = np.flatnonzero(changes[back:] == changes[:-back]) + back
                 at = at[at >= old]
                 if not len(at):
                     break
-                at = at[(linked[at] != linked[at - back]).any(1)]
-                agree[back - 1, at] = agreement(sketch[at], sketch[at - back])
-            found, further = set(), np.zeros(n, bool)
+                if back > NEIGHBOURS:
+                    further[at] = further[at - back] = True
+                else:
+                    agree[back - 1, at] = _short_agreement(sketch[at], sketch[at - back])
             for rank, row in enumerate(np.argsort(-agree, axis=0, kind="stable")):
                 similar = np.flatnonzero(agree[row, np.arange(n)] > 0)
                 if not len(similar):
@@ -149,27 +159,84 @@ def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.
                     found.update(tuple(sorted((names[a], names[b]))) for a, b in zip(similar, partners))
                 else:
                     further[similar] = further[partners] = True
-            before = rows.slice(max(0, n - NEIGHBOURS))
-            pairs = sorted(found | {(names[at], names[at]) for at in np.flatnonzero(further)})
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)],
-                                             names=["a", "b"])
+            before = rows.slice(max(0, n - NEIGHBOURS - 1))
+            yield _pair_rows(found | {(names[at], names[at]) for at in np.flatnonzero(further)})
+
+
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each region, from batches sorted by label."""
+    held: list[pa.Table] = []
+    region = None
+    for batch in batches:
+        label = _matrix(batch.column("label"))[:, :REGION]
+        ends = [*(np.flatnonzero((label[1:] != label[:-1]).any(1)) + 1), batch.num_rows] if batch.num_rows else []
+        for start, end in zip([0, *ends], ends):
+            if label[start].tobytes() != region and held:
+                yield pa.concat_tables(held)
+                held = []
+            region = label[start].tobytes()
+            held.append(pa.Table.from_batches([batch.slice(start, end - start)]))
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _parted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of classes in one region that have similar long sketches and different components.
+
+    A pair that also shares a region of an earlier tree is left to that one.
+    """
+    for rows in _regions(batches):
+        _, component, sizes = np.unique(np.array(rows["component"].to_pylist(), "V16"), return_inverse=True,
+                                        return_counts=True)
+        if len(sizes) == 1:
+            continue
+        # Small components come first, so the members of the largest are only compared with.
+        order = np.lexsort([component, sizes[component]])
+        component, sketch = component[order], _matrix(rows["long_sketch"])[order]
+        values, tree = _matrix(rows["values"], np.int32)[order], rows["label"][0].as_py()[0]
+        names = [rows["shingle_set"][int(i)].as_py() for i in order]
+        ends = np.concatenate([np.flatnonzero(np.diff(component)) + 1, [len(order)]])
+        found = set()
+        for at, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0))):
+            for start in range(end, len(order), 20_000):
+                equal = values[start:start + 20_000, :tree * DEPTH] == values[at, :tree * DEPTH]
+                new = np.flatnonzero(~equal.reshape(len(equal), tree, DEPTH).all(2).any(1)) + start
+                similar = new[_long_agreement(sketch[at][None], sketch[new]) > 0]
+                found.update(tuple(sorted((names[at], names[other]))) for other in similar)
+            if len(found) > 50_000:
+                yield _pair_rows(found)
+                found = set()
+        yield _pair_rows(found)
+
+
+def _by_region(classes: DataFrame) -> DataFrame:
+    """A row for each class and order, sorted by label, with every region in one partition.
+
+    A region holds rows of one order only, so even a group with most classes
+    has no more than one of ``TREES`` parts of the rows in a partition.
+    """
+    names = [f"{name} binary" for name in classes.columns if name != "signature"]
+    labels = classes.mapInArrow(_labels, ", ".join(["label binary", "sketch binary", *names]))
+    return labels.repartition(F.substring("label", 1, REGION)).sortWithinPartitions("label", "shingle_set")
 
 
 def candidate_pairs(classes: DataFrame, checked: int) -> DataFrame:
-    """Distinct pairs of classes that are neighbours in some order of the forest.
+    """Distinct pairs of classes (signature, shingle_set) that are neighbours in some order of the forest.
 
-    ``classes`` has columns signature, shingle_set and, in the second pass,
-    long_sketch and component. A class with more than ``checked`` similar neighbours, and each
-    of those neighbours, is also paired with itself.
+    A class with more than ``checked`` similar neighbours, each of those
+    neighbours, and a class with neighbours that it wasn't compared with are
+    also paired with themselves.
+    """
+    return _by_region(classes).mapInArrow(lambda batches: _neighbours(batches, checked), "a binary, b binary").distinct()
 
-    Classes that share a region stay in one partition, so no neighbours are parted.
+
+def parted_pairs(classes: DataFrame) -> DataFrame:
+    """All pairs of similar classes that share a region of the forest and are in different components.
+
+    ``classes`` has columns signature, shingle_set, long_sketch and component.
     """
-    names = [f"{name} binary" for name in classes.columns if name != "signature"]
-    labels = classes.mapInArrow(_labels, ", ".join(["label binary", "sketch binary", *names]))
-    if "long_sketch" in classes.columns:
-        labels = labels.drop("sketch")
-    return (labels.repartition(F.substring("label", 1, 1 + 4 * DEPTH)).sortWithinPartitions("label", "shingle_set")
-            .mapInArrow(lambda batches: _neighbours(batches, checked), "a binary, b binary").distinct())
+    rows = _by_region(classes.withColumn("values", F.col("signature"))).drop("sketch")
+    return rows.mapInArrow(_parted_pairs, "a binary, b binary")
 
 
 def linked_classes(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -183,7 +250,7 @@ def linked_classes(docs: DataFrame, marks: DataFrame) -> DataFrame:
                .join(first, F.col("shingle_set") == F.col("node"), "left")
                .select("signature", "shingle_set", "long_sketch",
                        F.coalesce("component", "shingle_set").alias("component")))
-    others = materialize(candidate_pairs(crowded, NEIGHBOURS))
+    others = materialize(parted_pairs(crowded))
     return connected_components(confirmed_links(sets, others).unionByName(
         first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 

@@ -52,6 +52,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, checked):
     assert near.drop_near_duplicates(docs).count() == len(set(parent))
 
 
+def test_near_duplicates_far_apart_in_a_crowded_region(spark, monkeypatch):
+    monkeypatch.setattr(near, "NEIGHBOURS", 4)
+    # 96 shingles of a template are 74% of any two texts; the word after it lifts each text and the next one over 75%.
+    template = " ".join(f"t{i}" for i in range(100))
+    texts = [(i, f"{template} pair{i // 2} " + " ".join(f"w{i}x{k}" for k in range(16))) for i in range(160)]
+    rows = near.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i // 2 * 2 for i in range(160)}
+
+
 def test_near_duplicates_among_few_texts_and_many_partitions(spark):
     words = [f"w{i}" for i in range(100)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-1])), (3, "other")], "doc_id long, text string")
