@@ -1,11 +1,12 @@
 """Main text of web pages by comparing each page with its nearest neighbours on the site.
 
-A page becomes lines, one per block of text. Markup that says what it holds
-is believed: menus, footers, adverts and the like go, and what stands in an
-article or main element stays. All other lines are judged by difference: the
-pages whose URL paths come just before and after on the same host are aligned
-with the page by longest common subsequence, and shared lines, which a
-template must have put there, are deleted.
+A page becomes lines, one per block of text, without menus, footers, adverts
+and the like that markup names as such. All other lines are judged by
+difference: the pages whose URL paths come just before and after on the same
+host are aligned with the page by longest common subsequence, and shared
+lines, which a template must have put there, are deleted. Only where no such
+page can be compared do article and main elements decide, if they hold most of
+the text.
 """
 
 from __future__ import annotations
@@ -131,15 +132,18 @@ def common_lines(left: list[str], right: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
-    """A page's text without what its markup or its neighbours show to be no part of it."""
-    if any(main for _, main in lines):
-        return " ".join(text for text, main in lines if main)
+    """A page's text without what its neighbours, or else its markup, show to be no part of it."""
     own = [text for text, _ in lines]
+    size = sum(map(len, own))
     template: set[int] = set()
+    compared = False
     for other in neighbours:
-        shared = common_lines(own, [text for text, main in other if not main])
-        if sum(len(own[i]) for i in shared) <= COPY * sum(map(len, own)):
+        shared = common_lines(own, [text for text, _ in other])
+        if other and sum(len(own[i]) for i in shared) <= COPY * size:
             template |= shared
+            compared = True
+    if not compared and 2 * sum(len(text) for text, main in lines if main) > size:
+        return " ".join(text for text, main in lines if main)
     return " ".join(text for i, text in enumerate(own) if i not in template)
 
 

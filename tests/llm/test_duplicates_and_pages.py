@@ -108,6 +108,13 @@ def test_main_text_by_markup_and_by_difference(spark):
     assert pages.main_text(pages.text_lines(rows[1][2]), [pages.text_lines(rows[2][2])]) == "Story 1 & more"
 
 
+def test_neighbours_decide_on_lines_inside_and_outside_articles():
+    page = "<article>Teaser {0}<p>Share this story</p></article><p>Long main text number {0}</p><p>All rights reserved</p>"
+    own, other = (pages.text_lines(page.format(i)) for i in (1, 2))
+    assert pages.main_text(own, [other]) == "Teaser 1 Long main text number 1"
+    assert "Long main text number 1" in pages.main_text(own, [])
+
+
 def test_block_decisions_reach_aliases_and_allows_come_first(spark):
     link = '<link rel="canonical" href="{0}">'
     rows = [(1, "http://example.org/es/1", ""), (2, "http://x.net/a", link.format("https://example.org/es/1")),
