@@ -56,20 +56,41 @@ def address_of(url: Column) -> Column:
     return F.when(host_of(url) != "", F.concat(host_of(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` segments resolved."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    above = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", above(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part)))), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute form of an address that stands in the page at ``url``."""
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    own = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    folder = F.regexp_extract(own, r"(?s)^.*/", 0)
+    local = (F.when(path == "", own).when(path.startswith("/"), _without_dots(path))
+             .otherwise(_without_dots(F.concat(folder, path))))
+    return (F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("#"), url)
+            .when(host_of(url) != "", F.concat(F.lit("http://"), host_of(url), local, rest)))
+
+
 def page_aliases(pages: DataFrame) -> DataFrame:
     """Links from pages to the address that they redirect to or name as canonical.
 
     Read from ``<link rel=canonical>`` and ``<meta http-equiv=refresh>`` in
-    the html. An address without a host belongs to the page's own host.
+    the html. An address without a host is resolved against the page's own.
     """
     canonical = F.regexp_extract("html", r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract("html", r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     target = F.explode(F.array(canonical, refresh))
     found = pages.select("url", target.alias("target")).where("target <> ''")
-    absolute = (F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-                .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "target"))
-                .otherwise(F.col("target")))
-    return found.select(address_of(F.col("url")).alias("a"), address_of(absolute).alias("b")).dropna()
+    decoded = F.regexp_replace("target", "(?i)&(amp|#0*38|#x0*26);", "&")
+    return found.select(address_of(F.col("url")).alias("a"),
+                        address_of(resolved(decoded, F.col("url"))).alias("b")).dropna()
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = POLICY, redirects: DataFrame | None = None) -> DataFrame:

@@ -115,6 +115,15 @@ def test_neighbours_decide_on_lines_inside_and_outside_articles():
     assert "Long main text number 1" in pages.main_text(own, [])
 
 
+def test_relative_aliases_are_resolved_against_their_page(spark):
+    cases = [("next.html", "h.org/a/next.html"), ("?id=3&amp;p=1", "h.org/a/b?id=3&p=1"), ("../c/./d", "h.org/c/d"),
+             ("/x?u=http://y.org/", "h.org/x?u=http://y.org/"), ("//Y.org", "y.org/"), ("https://y.org/z#t", "y.org/z"),
+             ("..", "h.org/"), ("#top", "h.org/a/b?q")]
+    rows = [("http://h.org/a/b?q", f'<meta http-equiv="refresh" content="0; url={target}">') for target, _ in cases]
+    found = urls.page_aliases(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()
+    assert sorted(r.b for r in found) == sorted(b for _, b in cases)
+
+
 def test_block_decisions_reach_aliases_and_allows_come_first(spark):
     link = '<link rel="canonical" href="{0}">'
     rows = [(1, "http://example.org/es/1", ""), (2, "http://x.net/a", link.format("https://example.org/es/1")),
