@@ -14,6 +14,9 @@ from starforge.session import checkpoint_root
 
 #: Bytes of input that one vectorised step works on, which bounds a worker's memory.
 STEP_BYTES = 2 << 20
+#: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
+_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
+                    for b in range(256))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,3 +68,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or not len(texts):
         return np.empty(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters in a UTF-8 text, with A-Z as a-z."""
+    return text.translate(_WORD_BYTES).split()

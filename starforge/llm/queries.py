@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.llm import bpe, exact, language, lines, near, packing, pages, quality, urls, vectors
+from starforge.llm import (bpe, exact, language, lines, near, packing, pages, quality, ranked, resampling, token_counts,
+                           urls, vectors)
 from starforge.session import table_path
 
 
@@ -73,3 +74,19 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, with every document's weight."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked.ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether they exceed a sequence of 2,048."""
+    return token_counts.document_token_counts(_table(spark, root, "documents"),
+                                              tokenizer_file("word_bpe_49k.json", tokenizers))
