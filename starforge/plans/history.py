@@ -216,7 +216,7 @@ def standings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB statements computing the same results, used by the tests.
-_HISTORY_TAIL = """,
+HISTORY_TAIL_SQL = """,
 r AS (
   SELECT *, lag(points) OVER w AS pp, lag(pos) OVER w AS ppos, row_number() OVER w AS n
   FROM accepted_rows WINDOW w AS (PARTITION BY team ORDER BY snapshot_date, league_code COLLATE "C")
@@ -239,7 +239,7 @@ hist AS (
 
 def history_sql(up_to: str) -> str:
     """The replayed history CTEs for snapshots dated on or before the SQL date ``up_to``."""
-    return standings_sql(f"snapshot_date <= {up_to}") + _HISTORY_TAIL
+    return standings_sql(f"snapshot_date <= {up_to}") + HISTORY_TAIL_SQL
 
 
 _LATEST_SNAP = "(SELECT max(snapshot_date) FROM standings_feed)"
