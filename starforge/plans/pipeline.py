@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.parsing import ntz_literal
+from starforge.functions.parsing import ntz_literal, season_of
 from starforge.operators import history as H
 from starforge.operators import keys as K
 from starforge.operators import lines as L
@@ -35,6 +35,7 @@ from starforge.plans.common import (
 from starforge.session import scratch_folder
 from starforge.sources.feeds import STANDINGS_NUMBERS
 from starforge.sources import tables as T
+from starforge.sources.releases import Release, ReleaseStore
 
 FACT_MATCH_COLUMNS = ["league_code", "season", "date_key", "match_date", "home_team",
                       "away_team", "home_goals", "away_goals"]
@@ -433,15 +434,29 @@ def source_tables_build(spark: SparkSession, root: str) -> DataFrame:
         "away_goals")
 
 
+#: The stored match table, by season: each match with the line that gave its score.
+MATCH_TABLE = ("season string, league_code string, match_date date, home_team string, away_team string, home_goals int, "
+               "away_goals int, line_id long, received_at timestamp_ntz")
+
+
 def _match_table(usable: DataFrame) -> DataFrame:
-    m = M.latest_per_match(usable)
-    return m.withColumn("season", F.format_string(
-        "%d-%d", F.year(F.add_months("match_date", -7)), F.year(F.add_months("match_date", -7)) + 1))
+    return M.latest_per_match(usable).withColumn("season", season_of("match_date"))
+
+
+def refresh_season(store: ReleaseStore, usable: DataFrame, season: str) -> Release:
+    """Replace one season of the match table by the matches of ``usable`` lines in it.
+
+    Only that season is written. Readers that began earlier finish on the old
+    one, and a season without matches leaves the table.
+    """
+    stored = store.latest()
+    fresh = store.write("matches", _match_table(usable).filter(F.col("season") == season), F.col("season"))
+    return store.publish(stored.changed({"matches": {season: None, **fresh}}))
 
 
 def season_refresh(spark: SparkSession, root: str, season: str | None = None,
                    cutoff: dt.date | None = None, previous_cutoff: dt.date | None = None) -> DataFrame:
-    """Replace one season's partition of the match table; other seasons keep their files.
+    """The match table after one of its seasons was computed anew.
 
     Defaults: the latest file day as the new cut-off, 28 days earlier as the
     previous one, and the season of the latest match as the one refreshed.
@@ -449,59 +464,46 @@ def season_refresh(spark: SparkSession, root: str, season: str | None = None,
     usable = L.usable_match_lines(table(spark, root, "match_feed"))
     f = cutoff or latest_feed_date(spark, root)
     p = previous_cutoff or (f - dt.timedelta(days=28))
-    if season is None:
-        season = _match_table(usable.filter(F.col("feed_date") <= F.lit(f))).agg(
-            F.max("season")).first()[0]
-    cols = ["season", "league_code", "match_date", "home_team", "away_team", "home_goals",
-            "away_goals"]
-    path = scratch_folder(spark, "match-table")
-    old = _match_table(usable.filter(F.col("feed_date") <= F.lit(p))).select(*cols)
-    T.write_partitioned(old, path, ["season"])
-    fresh = _match_table(usable.filter(F.col("feed_date") <= F.lit(f))).filter(
-        F.col("season") == season).select(*cols)
-    T.overwrite_partitions(fresh, path, ["season"])
-    return spark.read.parquet(path).select(*cols)
-
-
-def merge_day(spark: SparkSession, stored_path: str, day_lines: DataFrame, out_path: str) -> DataFrame:
-    """Merge one day's usable lines into the stored match table; return touched matches.
+    new = usable.filter(F.col("feed_date") <= F.lit(f))
+    season = season or new.agg(F.max(season_of("match_date"))).first()[0]
+    store = ReleaseStore(spark, scratch_folder(spark, "match-table"))
+    old = store.write("matches", _match_table(usable.filter(F.col("feed_date") <= F.lit(p))), F.col("season"))
+    store.publish(store.latest().changed({"matches": old}))
+    release = refresh_season(store, new, season)
+    return store.read(release, "matches", MATCH_TABLE).select("season", *M.MATCH_KEY, "home_goals", "away_goals")
+
+
+def merge_day(store: ReleaseStore, day_lines: DataFrame) -> DataFrame:
+    """Merge one day's usable lines into the stored match table; return inserted and updated matches.
 
     The stored table keeps each match's winning line (received_at, line_id),
     so a line arriving after a newer one never overwrites it and merging the
-    same day twice changes nothing. The merged table goes to ``out_path``,
-    a new folder, so readers see the old table or the new one, never a mix.
+    same day twice changes nothing. Only the seasons of the day's matches are
+    written, and published together.
     """
-    stored = spark.read.parquet(stored_path)
-    day = M.latest_per_match(day_lines)
-    cols = M.MATCH_KEY + ["home_goals", "away_goals", "line_id", "received_at"]
-    both = stored.select(*cols, F.lit(1).alias("_sf_src")).unionByName(
-        day.select(*cols, F.lit(2).alias("_sf_src")))
-    merged = both.groupBy(*M.MATCH_KEY).agg(
-        F.max_by(F.struct("home_goals", "away_goals", "line_id", "received_at"),
-                 F.struct("received_at", "line_id")).alias("w"),
-        F.max(F.when(F.col("_sf_src") == 1, F.struct("home_goals", "away_goals"))).alias("old"),
-        F.max(F.col("_sf_src") == 2).alias("touched"))
-    T.write_table(merged.select(*M.MATCH_KEY, "w.home_goals", "w.away_goals", "w.line_id",
-                                "w.received_at"), out_path)
-    action = (F.when(F.col("old").isNull(), F.lit("insert"))
-              .when((F.col("old.home_goals") != F.col("w.home_goals"))
-                    | (F.col("old.away_goals") != F.col("w.away_goals")), F.lit("update")))
-    result = merged.filter(F.col("touched")).select(
-        *M.MATCH_KEY, "w.home_goals", "w.away_goals", action.alias("action"))
-    return result.filter(F.col("action").isNotNull())
+    stored, day = store.latest(), _match_table(day_lines)
+    seasons = {r[0] for r in day.select("season").distinct().collect()}
+    old = store.read(stored, "matches", MATCH_TABLE, lambda season: season in seasons)
+    columns = [*M.MATCH_KEY, "home_goals", "away_goals", "line_id", "received_at"]
+    merged = _match_table(old.select(*columns).unionByName(day.select(*columns)))
+    release = store.publish(stored.changed({"matches": store.write("matches", merged, F.col("season"))}))
+
+    score = F.struct("home_goals", "away_goals")
+    now = store.read(release, "matches", MATCH_TABLE, lambda season: season in seasons)
+    touched = now.join(day.select(*M.MATCH_KEY), M.MATCH_KEY, "left_semi").withColumn("is", score)
+    action = F.when(F.col("was").isNull(), "insert").when(F.col("was") != F.col("is"), "update")
+    return (touched.join(old.select(*M.MATCH_KEY, score.alias("was")), M.MATCH_KEY, "left")
+            .select(*M.MATCH_KEY, "home_goals", "away_goals", action.alias("action")).filter("action IS NOT NULL"))
 
 
 def match_upsert_by_day(spark: SparkSession, root: str, feed_date: dt.date | None = None) -> DataFrame:
     """Merge one file day into the stored match table; return inserted and updated matches."""
     f = feed_date or latest_feed_date(spark, root)
     usable = L.usable_match_lines(table(spark, root, "match_feed"))
-    base = scratch_folder(spark, "match-store")
-    stored = f"{base}/v0"
-    T.write_table(M.latest_per_match(usable.filter(F.col("feed_date") < F.lit(f))), stored)
-    touched = merge_day(spark, stored, usable.filter(F.col("feed_date") == F.lit(f)), f"{base}/v1")
-    out = f"{base}/touched"
-    T.write_table(touched, out)
-    return spark.read.parquet(out)
+    store = ReleaseStore(spark, scratch_folder(spark, "match-store"))
+    before = store.write("matches", _match_table(usable.filter(F.col("feed_date") < F.lit(f))), F.col("season"))
+    store.publish(store.latest().changed({"matches": before}))
+    return merge_day(store, usable.filter(F.col("feed_date") == F.lit(f)))
 
 
 # DuckDB statements computing the same results, used by the tests.
