@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import json
 from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField
 
 from starforge.llm.common import with_arrow_columns
 
@@ -34,7 +35,7 @@ SPLIT = regex.compile(PATTERN.replace(r"[^\s", "[^" + SPACE).replace(r"\S", f"[^
 #: A space amid white space, where a text can't be cut before it is split by the pattern.
 UNCUTTABLE = regex.compile(r"[S] [S]".replace("S", SPACE))
 #: Encoded words that a worker remembers, the longest word among them, and remembered pairs of tokens.
-REMEMBERED, LONGEST_REMEMBERED, REMEMBERED_PAIRS = 550_000, 64, 350_000
+REMEMBERED, LONGEST_REMEMBERED, REMEMBERED_PAIRS = 450_000, 64, 350_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -72,6 +73,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
+        self.single = [ranks.get(bytes([b])) for b in range(256)]
         self.tokens = [b""] * (max(ranks.values()) + 1)
         self.merged: dict[tuple[int, int], int] = {}
         self.parts: list[tuple[int, int] | None] = [None] * len(self.tokens)
@@ -138,14 +140,16 @@ class PrefixEncoding:
 
     def _extend(self, size: int) -> None:
         """Find the last token of each further prefix up to ``size`` bytes."""
-        token_of, pairs, longest = self.vocabulary.ranks.get, self.vocabulary.pairs, self.vocabulary.longest
+        token_of, pairs, single = self.vocabulary.ranks.get, self.vocabulary.pairs, self.vocabulary.single
         data, last = self.data, self.last
         for end in range(len(last), size + 1):
-            for start in range(end - 1, max(-1, end - longest - 1), -1):
+            # Some token always fits, so the search for a longer one ends.
+            start = end - 1
+            token = single[data[start]]
+            while token is None or (start and not pairs[last[start], token]):
+                start -= 1
                 token = token_of(data[start:end])
-                if token is not None and (start == 0 or pairs[last[start], token]):
-                    last.append(token)
-                    break
+            last.append(token)
 
     def ids(self) -> list[int]:
         out, end = [], len(self.data)
@@ -203,8 +207,9 @@ def vocabulary_of(data: bytes) -> Vocabulary:
 def encoder_of(data: bytes) -> TextEncoder:
     """A worker's encoder for the content of a vocabulary file."""
     vocabulary = vocabulary_of(data)
-    return TextEncoder(lambda text: [i for match in SPLIT.findall(text)
-                                     for i in PrefixEncoding(vocabulary, match.encode()).ids()])
+    # Words differ more often by the marks around them than by their letters.
+    matches = Words(lambda match: array("I", PrefixEncoding(vocabulary, match.encode()).ids()))
+    return TextEncoder(lambda text: chain.from_iterable(map(matches.__getitem__, SPLIT.findall(text))))
 
 
 def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -245,10 +250,21 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids: str = "ids", decoded:
 def token_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Per document: how many tokens its text has, and digests of its ids and of the decoded bytes.
 
-    A row comes back for every row of ``docs``, repeated or not.
+    A row comes back for every row of ``docs``, repeated or not. The ids are
+    decoded where they were made, so only the digests leave the worker.
     """
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary_file).drop("text")
-    return decode_ids(encoded, vocabulary_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    file = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_bytes())
+
+    def compute(rows: pa.RecordBatch) -> list[pa.Array]:
+        encode, tokens = encoder_of(file.value), vocabulary_of(file.value).tokens
+        sizes, of_ids, of_text = [], [], []
+        for text in rows.column("text").to_pylist():
+            ids = np.frombuffer(encode(text), np.uint32).tolist()
+            sizes.append(len(ids))
+            of_ids.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+            of_text.append(hashlib.sha256(b"".join(map(tokens.__getitem__, ids))).hexdigest())
+        return [pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+
+    return with_arrow_columns(docs.select("doc_id", "text"), [
+        StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
+        StructField("decoded_sha256", StringType())], compute).drop("text")
