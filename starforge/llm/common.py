@@ -25,6 +25,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def keep_rows(docs: DataFrame, kept: DataFrame, **keys: Column) -> DataFrame:
+    """One row of ``docs`` for each row of ``kept``, whose columns are ``keys`` of the documents; nulls are equal.
+
+    The documents' own columns travel in one struct, so any names among them come back unchanged.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()]).alias("d")
+    same = [F.col(f"d.{name}").eqNullSafe(F.col(f"k.{name}")) for name in keys]
+    return rows.join(kept.alias("k"), same, "left_semi").dropDuplicates(list(keys)).select("row.*")
+
+
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def held_out(key: Column) -> Column:
     """True for the third of the keys that no model may learn from."""
     return F.coalesce(F.crc32(key.cast("string")) % 3 == 1, F.lit(False))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.common import materialize
+from starforge.llm.common import keep_rows, materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 #: A chunk ends after a mark of punctuation that follows one of these letters, once it has 256
@@ -76,11 +76,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stand for their groups, with their own columns only."""
-    kept = (exact_duplicates(docs).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("n_chars").alias("_size"), F.col("text_sha256").alias("_sha")))
-    marked = (docs.withColumn("_length", F.char_length(F.coalesce("text", F.lit(""))))
-              .withColumn("_digest", F.sha2(normalized(F.col("text")), 256)))
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_length") == F.col("_size"))
-            & (F.col("_digest") == F.col("_sha")))
-    return (marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_length", "_digest"])
-            .select(*docs.columns))
+    kept = exact_duplicates(docs).where("kept").select("doc_id", "n_chars", "text_sha256")
+    return keep_rows(docs, kept, doc_id=F.col("doc_id").cast("long"), n_chars=F.char_length(F.coalesce("text", F.lit(""))),
+                     text_sha256=F.sha2(normalized(F.col("text")), 256))

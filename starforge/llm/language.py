@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from starforge.llm.bpe import read_ranks
-from starforge.llm.common import held_out, with_arrow_columns
+from starforge.llm.common import held_out, unused, with_arrow_columns
 
 UNKNOWN = "und"
 #: Bytes of the longest piece: as many as a 64-bit key holds.
@@ -177,5 +177,6 @@ def predicted_languages(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, vocabulary_file: str, least: float = 0.5) -> DataFrame:
     """The documents written in a learned language with at least that probability, with their own columns only."""
-    found = identify_language(docs, fit_language_model(docs, vocabulary_file), "_language", "_chance")
-    return found.where((F.col("_language") != UNKNOWN) & (F.col("_chance") >= least)).select(*docs.columns)
+    language, chance = unused(docs, "language"), unused(docs, "chance")
+    found = identify_language(docs, fit_language_model(docs, vocabulary_file), language, chance)
+    return found.where((F.col(language) != UNKNOWN) & (F.col(chance) >= least)).drop(language, chance)

@@ -7,28 +7,29 @@ longer the common prefix of two labels, the nearer. Neighbours that share at
 least ``DEPTH`` values are candidates. In a crowded region the nearest ones
 share more values, so the depth adapts to the region.
 
-Candidates are checked on their full sets in two passes. The first takes the few
-neighbours of a class that are most similar by sketch, which joins nearly all of
-a crowded group to one component. The second returns to the classes with more
-similar neighbours than that, or with more neighbours than the first pass
-looks at. It compares each of them by a longer sketch with all others in its
-regions that are still in another component, and checks all similar ones.
+The first pass checks the few neighbours of a class that are most similar by
+sketch, which joins nearly all of a crowded group to one component. The second
+returns to the classes with more similar neighbours than that, or with more
+neighbours than the first pass looks at. It pairs those of different components
+that share one of their rarest shingles: similar sets have so much in common
+that they must, so no link among them is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from starforge.llm.common import materialize, text_bytes, with_arrow_columns
+from starforge.llm.common import keep_rows, materialize, text_bytes, with_arrow_columns
 from starforge.llm.components import connected_components
-from starforge.llm.shingles import HASHES, PLACES, long_sketch, shingle_sets, signature
+from starforge.llm.shingles import HASHES, parities, shingle_sets, signature
 
 #: Similarity of linked documents, in per cent.
 SIMILAR = 75
@@ -40,8 +41,8 @@ NEIGHBOURS, CHECKED = 64, 3
 #: Places of two sketches that agree at least: similar sets agree in 46 of 60 on average, and
 #: in fewer than 33 once in ten thousand times.
 AGREE = 33
-#: Standard deviations below ``SIMILAR`` at which a long sketch still counts as similar: one in ten thousand.
-STRAY = 3.7
+#: Sets are indexed once for each range of sizes that similar sets can have; a range ends at so many times its start.
+SIZE_STEP = 1.05
 #: Bytes of a label that are equal in a region: its tree and the values that neighbours share.
 REGION = 1 + 4 * DEPTH
 _PLACES = (np.arange(TREES)[:, None] * DEPTH + np.arange(LABEL)) % HASHES
@@ -98,21 +99,6 @@ def _short_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(equal >= AGREE, equal / HASHES, 0)
 
 
-def _long_agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Share of equal places in each row of two matrices of long sketches, among those that either fills.
-
-    0 where the share is too small for similar sets. It strays less from the
-    similarity the fewer shingles there are for a place.
-    """
-    filled = (left | right) != 0
-    n = filled.sum(1)
-    share = ((left == right) & filled).sum(1) / n
-    # The number of shingles that fill so many places, and the variance of the share for it.
-    others = np.maximum(-PLACES * np.log1p(-np.minimum(n, PLACES - 0.5) / PLACES) - 1, 1)
-    variance = SIMILAR / 100 * (1 - SIMILAR / 100) * np.maximum((1 + 1 / others) / n - 1 / others, 0)
-    return np.where(share >= SIMILAR / 100 - STRAY * np.sqrt(variance) - 1 / n, share, 0)
-
-
 def _matrix(column: pa.ChunkedArray, kind: type = np.uint8) -> np.ndarray:
     """Binary values of one length as rows of a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
@@ -163,52 +149,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch], checked: int) -> Iterator[pa.
             yield _pair_rows(found | {(names[at], names[at]) for at in np.flatnonzero(further)})
 
 
-def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each region, from batches sorted by label."""
-    held: list[pa.Table] = []
-    region = None
-    for batch in batches:
-        label = _matrix(batch.column("label"))[:, :REGION]
-        ends = [*(np.flatnonzero((label[1:] != label[:-1]).any(1)) + 1), batch.num_rows] if batch.num_rows else []
-        for start, end in zip([0, *ends], ends):
-            if label[start].tobytes() != region and held:
-                yield pa.concat_tables(held)
-                held = []
-            region = label[start].tobytes()
-            held.append(pa.Table.from_batches([batch.slice(start, end - start)]))
-    if held:
-        yield pa.concat_tables(held)
-
-
-def _parted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of classes in one region that have similar long sketches and different components.
-
-    A pair that also shares a region of an earlier tree is left to that one.
-    """
-    for rows in _regions(batches):
-        _, component, sizes = np.unique(np.array(rows["component"].to_pylist(), "V16"), return_inverse=True,
-                                        return_counts=True)
-        if len(sizes) == 1:
-            continue
-        # Small components come first, so the members of the largest are only compared with.
-        order = np.lexsort([component, sizes[component]])
-        component, sketch = component[order], _matrix(rows["long_sketch"])[order]
-        values, tree = _matrix(rows["values"], np.int32)[order], rows["label"][0].as_py()[0]
-        names = [rows["shingle_set"][int(i)].as_py() for i in order]
-        ends = np.concatenate([np.flatnonzero(np.diff(component)) + 1, [len(order)]])
-        found = set()
-        for at, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0))):
-            for start in range(end, len(order), 20_000):
-                equal = values[start:start + 20_000, :tree * DEPTH] == values[at, :tree * DEPTH]
-                new = np.flatnonzero(~equal.reshape(len(equal), tree, DEPTH).all(2).any(1)) + start
-                similar = new[_long_agreement(sketch[at][None], sketch[new]) > 0]
-                found.update(tuple(sorted((names[at], names[other]))) for other in similar)
-            if len(found) > 50_000:
-                yield _pair_rows(found)
-                found = set()
-        yield _pair_rows(found)
-
-
 def _by_region(classes: DataFrame) -> DataFrame:
     """A row for each class and order, sorted by label, with every region in one partition.
 
@@ -230,13 +170,57 @@ def candidate_pairs(classes: DataFrame, checked: int) -> DataFrame:
     return _by_region(classes).mapInArrow(lambda batches: _neighbours(batches, checked), "a binary, b binary").distinct()
 
 
+def _needed(n: Column, m: Column) -> Column:
+    """Shingles that similar sets of these sizes have in common at least."""
+    return F.ceil((n + m) * SIMILAR / (100 + SIMILAR))
+
+
+def _size_range(n: Column) -> Column:
+    return F.floor(F.log(n) / math.log(SIZE_STEP) + 1e-9)
+
+
+def rare_shingles(classes: DataFrame) -> DataFrame:
+    """The shingles under which each class can meet a similar one, by the other's range of sizes.
+
+    With the shingles of all classes in one order, rarest first, two sets that
+    need ``k`` common ones have one among the first of either, up to ``k - 1``
+    before its end. Those held by one class alone are left out.
+    """
+    held = classes.select("shingle_set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    ordered = (held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "shingle")
+               .groupBy("shingle_set", "component", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered")))
+    n, place = F.col("n"), F.col("place")
+    first = F.slice("ordered", 1, F.floor(n * (100 - SIMILAR) / 100).cast("int") + 1)
+    smallest = F.greatest(F.lit(1), F.floor(F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-6))
+    return (ordered.select("shingle_set", "component", "n", F.posexplode(first).alias("place", "at")).where("at.holders > 1")
+            .withColumn("other", F.explode(F.sequence(_size_range(F.ceil(n * SIMILAR / 100)),
+                                                      _size_range(F.floor(n * 100 / SIMILAR)))))
+            .where(n - place >= _needed(n, smallest))
+            .select("shingle_set", "component", "n", "place", _size_range(n).alias("own"), "other", "at.shingle"))
+
+
 def parted_pairs(classes: DataFrame) -> DataFrame:
-    """All pairs of similar classes that share a region of the forest and are in different components.
+    """Pairs of classes in different components that can be similar by their sizes and rarest shingles.
 
-    ``classes`` has columns signature, shingle_set, long_sketch and component.
+    ``classes`` has columns shingle_set, shingles and component. Members of the
+    component that holds most classes with a shingle are not compared with each other.
     """
-    rows = _by_region(classes.withColumn("values", F.col("signature"))).drop("sketch")
-    return rows.mapInArrow(_parted_pairs, "a binary, b binary")
+    rows = rare_shingles(classes).withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    key = ["shingle", "low", "high"]
+    largest = (rows.groupBy(*key, "component").agg(F.count(F.lit(1)).alias("members"))
+               .groupBy(*key).agg(F.max_by("component", "members").alias("largest"), F.count(F.lit(1)).alias("components"))
+               .where("components > 1").drop("components"))
+    rows = materialize(rows.join(largest, key))
+    left, right = rows.where("component != largest").alias("l"), rows.alias("r")
+    both = [F.col(f"l.{a}") == F.col(f"r.{b}") for a, b in (("shingle", "shingle"), ("own", "other"), ("other", "own"))]
+    once = (F.col("r.component") == F.col("r.largest")) | (F.col("l.shingle_set") < F.col("r.shingle_set"))
+    needed = _needed(F.col("l.n"), F.col("r.n"))
+    for side in ("l", "r"):
+        once &= F.col(f"{side}.n") - F.col(f"{side}.place") >= needed
+    a, b = F.col("l.shingle_set"), F.col("r.shingle_set")
+    return (left.join(right, both).where((F.col("l.component") != F.col("r.component")) & once)
+            .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
 
 
 def linked_classes(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -245,46 +229,54 @@ def linked_classes(docs: DataFrame, marks: DataFrame) -> DataFrame:
     pairs = materialize(candidate_pairs(classes, CHECKED))
     sets = full_sets(docs, marks, pairs)
     first = connected_components(confirmed_links(sets, pairs.where("a != b")))
-    crowded = (classes.join(pairs.where("a = b").select(F.col("a").alias("shingle_set")), "shingle_set", "left_semi")
-               .join(sets.select("shingle_set", "long_sketch"), "shingle_set")
+    crowded = (sets.join(pairs.where("a = b").select(F.col("a").alias("shingle_set")), "shingle_set", "left_semi")
                .join(first, F.col("shingle_set") == F.col("node"), "left")
-               .select("signature", "shingle_set", "long_sketch",
-                       F.coalesce("component", "shingle_set").alias("component")))
-    others = materialize(parted_pairs(crowded))
-    return connected_components(confirmed_links(sets, others).unionByName(
+               .select("shingle_set", "shingles", F.coalesce("component", "shingle_set").alias("component")))
+    return connected_components(confirmed_links(sets, parted_pairs(crowded)).unionByName(
         first.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    """The distinct classes in pairs."""
-    return pairs.select(F.explode(F.array("a", "b")).alias("shingle_set")).distinct()
-
-
 def full_sets(docs: DataFrame, marks: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Shingles and long sketch of every class in ``pairs``, stored: shingle_set, shingles, long_sketch."""
+    """Shingles of every class in ``pairs`` and their parities, stored: shingle_set, shingles, parities."""
+    ends = pairs.select(F.col("a").alias("shingle_set")).distinct().unionByName(
+        pairs.select(F.col("b").alias("shingle_set")).distinct()).distinct()
     needed = (marks.groupBy("shingle_set").agg(F.min("text_hash").alias("text_hash"))
-              .join(_ends(pairs), "shingle_set", "left_semi").select("text_hash"))
+              .join(ends, "shingle_set", "left_semi").select("text_hash"))
 
     def compute(rows: pa.RecordBatch) -> list[pa.Array]:
         sets = shingle_sets(*text_bytes(rows.column("text")))
         return [pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                pa.array([long_sketch(s).tobytes() for s in sets], pa.binary())]
+                pa.array([parities(s) for s in sets], pa.list_(pa.int64()))]
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(needed, "text_hash", "left_semi")
     return materialize(with_arrow_columns(texts.dropDuplicates(["text_hash"]), [
         StructField("shingle_set", BinaryType()), StructField("shingles", ArrayType(LongType())),
-        StructField("long_sketch", BinaryType())], compute)
-        .select("shingle_set", "shingles", "long_sketch").dropDuplicates(["shingle_set"]))
+        StructField("parities", ArrayType(LongType()))], compute)
+        .select("shingle_set", "shingles", "parities").dropDuplicates(["shingle_set"]))
 
 
 def confirmed_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    paired = sets.join(_ends(pairs), "shingle_set", "left_semi")
-    side = lambda name: paired.select(F.col("shingle_set").alias(name), F.col("shingles").alias(f"{name}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * common >= SIMILAR * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+    """The pairs whose full sets are similar enough.
+
+    Parities come first. They differ in at most as many places as there are
+    shingles in one set only, so a pair that they rule out is no link, and the
+    full sets of most candidates need not be moved.
+    """
+    def joined(found: DataFrame, *columns: Column) -> DataFrame:
+        for name in ("a", "b"):
+            side = sets.select(F.col("shingle_set").alias(name), F.struct(*columns).alias(f"{name}_set"))
+            found = found.join(side, name)
+        return found
+
+    apart = F.aggregate(F.zip_with("a_set.parities", "b_set.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, more: total + more)
+    possible = joined(pairs, F.size("shingles").alias("n"), F.col("parities")).where(
+        (100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("a_set.n") + F.col("b_set.n"))).select("a", "b")
+    common = F.size(F.array_intersect("a_set.shingles", "b_set.shingles"))
+    size = F.size("a_set.shingles") + F.size("b_set.shingles")
+    return (joined(materialize(possible), F.col("shingles"))
+            .where(100 * common >= SIMILAR * (size - common)).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -317,7 +309,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows that repeat the kept document's id and text are dropped as well.
     """
-    kept = _components(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_kept"))
-    marked = docs.withColumn("_hash", F.xxhash64("text"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    kept = _components(docs).where("kept").select("doc_id", "text_hash")
+    return keep_rows(docs, kept, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))

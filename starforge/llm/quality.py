@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from starforge.llm.common import held_out, steps, text_bytes, with_arrow_columns
+from starforge.llm.common import held_out, steps, text_bytes, unused, with_arrow_columns
 
 #: Longest passage in bytes; a text is cut into as few as possible, all about as long.
 PASSAGE = 512
@@ -203,4 +203,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that score at least ``least``, with their own columns only."""
-    return score_quality(docs, labels, "_quality").where(F.col("_quality") >= least).select(*docs.columns)
+    score = unused(docs, "score")
+    return score_quality(docs, labels, score).where(F.col(score) >= least).drop(score)

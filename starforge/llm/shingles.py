@@ -11,8 +11,8 @@ _RANDOM = np.random.default_rng(20_240_607)
 _FACTORS = _RANDOM.integers(1, 2 ** 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2 ** 63, HASHES, np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Places of a long sketch, a power of two.
-PLACES = 512
+#: Places of the parities of a set, a multiple of 64.
+PLACES = 1024
 #: Shingles hashed at once for a signature.
 _CHUNK = 256
 
@@ -73,13 +73,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(33)).astype(np.int32)
 
 
-def long_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One byte of the least shingle in each of ``PLACES`` equal ranges of hashes; 0 where a range has none.
-
-    ``shingles`` is sorted. Of the places that one of two sets fills, as many are equal as the sets are similar.
-    """
-    ranges = (shingles >> np.uint64(65 - PLACES.bit_length())).astype(np.int64)
-    least = np.flatnonzero(np.diff(ranges, prepend=-1))
-    sketch = np.zeros(PLACES, np.uint8)
-    sketch[ranges[least]] = shingles[least] % np.uint64(255) + np.uint64(1)
-    return sketch
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PLACES`` places that hashes fall on, whether an odd number of shingles do, packed in 64-bit numbers."""
+    odd = np.bincount((shingles % np.uint64(PLACES)).astype(np.int64), minlength=PLACES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
