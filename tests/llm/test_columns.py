@@ -4,7 +4,7 @@ import os
 
 from starforge.llm import exact, language, near, quality
 
-NAMES = ["row", "id", "d", "k", "text_hash", "n_chars", "text_sha256", "kept", "score", "language", "chance", "_id", "_hash",
+NAMES = ["row", "id", "d", "k", "text_hash", "text_sha256", "kept", "score", "language", "chance", "_id", "_hash",
          "component", "shingle_set", "score_"]
 
 
