@@ -42,7 +42,7 @@ NEIGHBOURS, CHECKED = 64, 3
 #: in fewer than 33 once in ten thousand times.
 AGREE = 33
 #: Sets are indexed once for each range of sizes that similar sets can have; a range ends at so many times its start.
-SIZE_STEP = 1.05
+SIZE_STEP = 1.2
 #: Bytes of a label that are equal in a region: its tree and the values that neighbours share.
 REGION = 1 + 4 * DEPTH
 _PLACES = (np.arange(TREES)[:, None] * DEPTH + np.arange(LABEL)) % HASHES
@@ -186,14 +186,15 @@ def rare_shingles(classes: DataFrame) -> DataFrame:
     need ``k`` common ones have one among the first of either, up to ``k - 1``
     before its end. Those held by one class alone are left out.
     """
-    held = classes.select("shingle_set", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = classes.select("shingle_set", F.explode("shingles").alias("shingle"))
     ordered = (held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "shingle")
-               .groupBy("shingle_set", "component", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered")))
+               .groupBy("shingle_set").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered")))
     n, place = F.col("n"), F.col("place")
-    first = F.slice("ordered", 1, F.floor(n * (100 - SIMILAR) / 100).cast("int") + 1)
+    first = F.slice("ordered", 1, F.floor(F.size("ordered") * (100 - SIMILAR) / 100).cast("int") + 1)
     smallest = F.greatest(F.lit(1), F.floor(F.pow(F.lit(SIZE_STEP), F.col("other")) - 1e-6))
-    return (ordered.select("shingle_set", "component", "n", F.posexplode(first).alias("place", "at")).where("at.holders > 1")
+    return (ordered.select("shingle_set", F.size("ordered").alias("n"), first.alias("first"))
+            .join(classes.select("shingle_set", "component"), "shingle_set")
+            .select("shingle_set", "component", "n", F.posexplode("first").alias("place", "at")).where("at.holders > 1")
             .withColumn("other", F.explode(F.sequence(_size_range(F.ceil(n * SIMILAR / 100)),
                                                       _size_range(F.floor(n * 100 / SIMILAR)))))
             .where(n - place >= _needed(n, smallest))
