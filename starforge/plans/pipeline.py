@@ -421,8 +421,11 @@ def source_tables_build(spark: SparkSession, root: str) -> DataFrame:
     T.write_table(Q.standings_duplicate_teams(feeds.standings), f"{folder}/report_duplicate_keys")
     T.write_table(Q.orphan_team_names(feeds.matches, feeds.players, feeds.standings),
                   f"{folder}/report_orphan_teams")
-    standings = L.standings_lines_typed(feeds.standings)
-    T.write_table(standings, f"{folder}/standings")
+    # One row for each team of a snapshot, from its last line; lines without a team have no key.
+    named = L.standings_lines_typed(feeds.standings).filter("team IS NOT NULL")
+    values = F.struct("line_id", "received_at", *STANDINGS_NUMBERS)
+    standings = named.groupBy("league_code", "snapshot_date", "team").agg(F.max_by(values, "line_id").alias("line"))
+    T.write_table(standings.select("league_code", "snapshot_date", "team", "line.*"), f"{folder}/standings")
     players = L.clean_integers(L.distinct_lines(feeds.players), L.PLAYER_INTEGERS).select(
         F.col("line_id").alias("player_id"), *[c for c in feeds.players.columns if c != "line_id"])
     T.write_table(players, f"{folder}/players")
