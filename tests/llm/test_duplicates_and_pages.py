@@ -115,6 +115,42 @@ def test_neighbours_decide_on_lines_inside_and_outside_articles():
     assert "Long main text number 1" in pages.main_text(own, [])
 
 
+def test_a_sentence_that_two_articles_share_stays():
+    page = "<div><p>Our site</p><p>Follow us</p></div><article><h1>Title {0}</h1><p>Same words.</p><p>Only in {0}.</p></article>"
+    own, other = (pages.text_lines(page.format(i)) for i in (1, 2))
+    assert pages.main_text(own, [other]) == "Title 1 Same words. Only in 1."
+
+
+def test_common_lines_are_a_longest_common_subsequence(monkeypatch):
+    monkeypatch.setattr(pages, "STRIDE", 4)
+    draw = random.Random(5)
+    for _ in range(300):
+        left, right = (draw.choices("abcde", k=draw.randint(0, 20)) for _ in range(2))
+        lengths = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, x in enumerate(left):
+            for j, y in enumerate(right):
+                lengths[i + 1][j + 1] = lengths[i][j] + 1 if x == y else max(lengths[i][j + 1], lengths[i + 1][j])
+        found, rest = pages.common_lines(left, right), iter(right)
+        assert len(found) == lengths[-1][-1] and all(left[i] in rest for i in sorted(found))
+
+
+def test_page_texts_do_not_depend_on_the_number_of_partitions(spark):
+    page = "<body><div>Site name</div><p>Story {0}</p><p>{1}</p><div>About us</div></body>"
+    rows = [(i, f"http://a.org/{i:03}", page.format(i, "word " * (i % 7))) for i in range(60)]
+    rows += [(None, None, None), (7, None, "<p>x"), (7, "http://a.org/007", rows[7][2]), (8, "", "<a href='" * 50_000)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (1, 5, 100):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(repr, pages.extract_main_text(table).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(rows)
+    assert not any("Site name" in row for row in found[0] if "page_id=7," not in row)
+    assert pages.extract_main_text(table.limit(0)).count() == 0
+
+
 def test_relative_aliases_are_resolved_against_their_page(spark):
     cases = [("next.html", "h.org/a/next.html"), ("?id=3&amp;p=1", "h.org/a/b?id=3&p=1"), ("../c/./d", "h.org/c/d"),
              ("/x?u=http://y.org/", "h.org/x?u=http://y.org/"), ("//Y.org", "y.org/"), ("https://y.org/z#t", "y.org/z"),
