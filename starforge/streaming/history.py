@@ -1,12 +1,13 @@
-"""Streaming Type 6 team history: apply each arriving standings snapshot once, in order.
-
-The state is the history itself plus the list of applied snapshots, both in
-the store folder; the stream's checkpoint records which files were consumed.
-Within a batch, snapshots are ordered by arrival; a snapshot is skipped when
-it is invalid or when a snapshot of its league with the same or a later date
-was applied or arrived before it. Applying snapshots is a replay over the
-stored versions plus the new snapshot rows (one window pass per team), so a
-replayed batch leaves the history unchanged.
+"""Streaming Type 6 team history: apply each standings snapshot once, in order, whole.
+
+The lines of a snapshot may reach the stream in several files, and the same
+lines may come again. Each batch is therefore reduced to one summary per
+snapshot and team, made only of minima and maxima: summaries of different
+batches merge in any order, and one that comes twice changes nothing. A batch
+judges the snapshots of its leagues again over all their lines, computes the
+history of the teams in them anew and takes all other versions over. However
+the feed is cut into files, and wherever a run was stopped, the same history
+and the same refused snapshots come out.
 """
 
 from __future__ import annotations
@@ -21,105 +22,95 @@ from starforge.operators import history as H
 from starforge.sources import tables as T
 from starforge.sources.feeds import STANDINGS_NUMBERS, stream_table
 
+SNAPSHOT = ["league_code", "snapshot_date"]
 
-def snapshot_verdicts(lines: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """One row per snapshot of ``lines`` with ``skip_reason`` (NULL when it is applied)."""
-    typed = lines.dropDuplicates(["line_id"]).select(
-        "line_id", "league_code", "snapshot_date", "received_at", trimmed("team").alias("team"),
-        *[integer_text(c).alias(c) for c in STANDINGS_NUMBERS])
-    snap = ["league_code", "snapshot_date"]
-    sig = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("~"))
-                              for c in STANDINGS_NUMBERS])
-    per_team = (typed.filter(F.col("team").isNotNull()).groupBy(*snap, "team")
-                .agg((F.min(sig) != F.max(sig)).alias("conflict")))
-    conflicts = per_team.groupBy(*snap).agg(F.count_if("conflict").alias("conflicts"))
-    base = typed.groupBy(*snap).agg(
+
+def summarize_lines(lines: DataFrame) -> DataFrame:
+    """One row per snapshot and trimmed team: first arrival, faults, and the numbers of the newest line."""
+    typed = lines.select(*SNAPSHOT, "line_id", "received_at", trimmed("team").alias("team"),
+                         *[integer_text(c).alias(c) for c in STANDINGS_NUMBERS])
+    numbers = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in STANDINGS_NUMBERS])
+    return typed.groupBy(*SNAPSHOT, "team").agg(
         F.min("received_at").alias("arrival"),
-        F.count_if(F.col("points").isNull() | F.col("pos").isNull()).alias("bad_numbers"))
-    s = base.join(conflicts, snap, "left")
-    reason = (F.when(F.coalesce(F.col("conflicts"), F.lit(0)) > 0, F.lit("duplicate_team"))
-              .when(F.col("bad_numbers") > 0, F.lit("bad_number")))
-    s = s.withColumn("skip_reason", reason)
-    if applied is not None:
-        last = applied.groupBy("league_code").agg(F.max("snapshot_date").alias("_sf_last"))
-        s = s.join(last, "league_code", "left")
-    else:
-        s = s.withColumn("_sf_last", F.lit(None).cast("date"))
-    micros = ntz_micros("arrival")
-    w = (Window.partitionBy("league_code").orderBy(micros)
-         .rangeBetween(Window.unboundedPreceding, -1))
-    valid_date = F.when(F.col("skip_reason").isNull(), F.col("snapshot_date"))
-    s = s.withColumn("_sf_before", F.max(valid_date).over(w))
-    newest = F.greatest(F.col("_sf_before"), F.col("_sf_last"))
-    late = newest.isNotNull() & (F.col("snapshot_date") <= newest)
-    s = s.withColumn("skip_reason", F.when(F.col("skip_reason").isNull() & late,
-                                           F.lit("out_of_order")).otherwise(F.col("skip_reason")))
-    return s.select("league_code", "snapshot_date", "arrival", "skip_reason")
-
-
-def snapshot_rows(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Team rows (one per trimmed team) of the given snapshots."""
-    typed = lines.dropDuplicates(["line_id"]).select(
-        "line_id", "league_code", "snapshot_date", trimmed("team").alias("team"),
-        *[integer_text(c).alias(c) for c in STANDINGS_NUMBERS])
-    rows = (typed.filter(F.col("team").isNotNull())
-            .join(snapshots.select("league_code", "snapshot_date"),
-                  ["league_code", "snapshot_date"], "left_semi")
-            .groupBy("league_code", "snapshot_date", "team")
-            .agg(F.max_by(F.struct(*STANDINGS_NUMBERS), "line_id").alias("v")))
-    return rows.select("league_code", "snapshot_date", "team",
-                       *[F.col(f"v.{c}").alias(c) for c in STANDINGS_NUMBERS])
-
-
-def apply_snapshots(history: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """The history after applying snapshot team rows dated after its versions."""
-    if history is None:
-        return H.replay_history(rows)
-    version_rows = history.select("league_code", F.col("valid_from").alias("snapshot_date"),
-                                  "team", *STANDINGS_NUMBERS)
-    return H.replay_history(version_rows.unionByName(rows))
+        F.max(F.col("points").isNull() | F.col("pos").isNull()).alias("bad_number"),
+        F.min(numbers).alias("lowest"), F.max(numbers).alias("highest"),
+        F.max(F.struct("line_id", *STANDINGS_NUMBERS)).alias("newest"))
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Summaries of several batches as one row per snapshot and team."""
+    return summaries.groupBy(*SNAPSHOT, "team").agg(
+        F.min("arrival").alias("arrival"), F.max("bad_number").alias("bad_number"),
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.max("newest").alias("newest"))
+
+
+def judge_snapshots(teams: DataFrame) -> DataFrame:
+    """One row per snapshot of merged summaries with ``skip_reason`` (NULL when it is applied).
+
+    A snapshot comes too late if a later one of its league without a fault arrived before it.
+    """
+    conflict = F.col("team").isNotNull() & (F.col("lowest") != F.col("highest"))
+    judged = teams.groupBy(*SNAPSHOT).agg(
+        F.min("arrival").alias("arrival"),
+        F.when(F.max(conflict), F.lit("duplicate_team")).when(F.max("bad_number"), F.lit("bad_number")).alias("fault"))
+    earlier = (Window.partitionBy("league_code").orderBy(ntz_micros("arrival"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    newest = F.max(F.when(F.col("fault").isNull(), F.col("snapshot_date"))).over(earlier)
+    late = F.when(F.col("snapshot_date") < newest, F.lit("out_of_order"))
+    return judged.select(*SNAPSHOT, "arrival", F.coalesce("fault", late).alias("skip_reason"))
+
+
+def _with_same(rows: DataFrame, column: str, others: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on one column, where nulls are equal."""
+    keys = others.select(F.col(column).alias("same")).distinct()
+    return rows.join(keys, F.col(column).eqNullSafe(F.col("same")), how)
 
 
 @dataclass
 class HistoryStore:
-    """Folders of the streamed history: versions per batch, applied and skipped snapshots."""
+    """Folders of the streamed history: summaries per batch, and published runs with versions and verdicts."""
 
     root: str
 
-    def latest_history(self, spark: SparkSession) -> DataFrame | None:
+    def _latest(self, spark: SparkSession, name: str) -> DataFrame | None:
         run = T.latest_published_run(spark, self.root)
-        return spark.read.parquet(f"{run}/history") if run else None
+        return spark.read.parquet(f"{run}/{name}") if run else None
 
-    def applied(self, spark: SparkSession) -> DataFrame | None:
-        path = f"{self.root}/applied"
-        return spark.read.parquet(path) if T.path_exists(spark, path) else None
+    def latest_history(self, spark: SparkSession) -> DataFrame | None:
+        return self._latest(spark, "history")
+
+    def snapshots(self, spark: SparkSession) -> DataFrame | None:
+        """Every snapshot seen so far, with the reason if it was refused."""
+        return self._latest(spark, "snapshots")
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Publish the history with the lines of one more batch; doing so twice changes nothing."""
         spark = batch.sparkSession
-        marker = f"{self.root}/batches/epoch={epoch_id}"
-        if T.path_exists(spark, f"{marker}/_DONE"):
+        name = T.new_run_id()
+        arrived = f"{self.root}/summaries/{name}"
+        T.write_table(summarize_lines(batch), arrived)
+        new = spark.read.parquet(arrived)
+        if new.isEmpty():
             return
-        lines = batch.persist()
-        try:
-            applied = self.applied(spark)
-            if applied is not None and not applied.filter(F.col("epoch") == epoch_id).isEmpty():
-                # The batch had stopped after its last table: only the marker is missing.
-                T.write_text_file(spark, f"{marker}/_DONE", "ok")
-                return
-            verdicts = snapshot_verdicts(lines, applied).persist()
-            T.write_table(verdicts, f"{marker}/verdicts/{T.new_run_id()}")
-            ok = verdicts.filter(F.col("skip_reason").isNull())
-            if not ok.isEmpty():
-                history = apply_snapshots(self.latest_history(spark), snapshot_rows(lines, ok))
-                run = f"{self.root}/runs/{T.new_run_id()}"
-                T.write_table(history.select(*H.HISTORY_COLUMNS), f"{run}/history")
-                T.publish_run(spark, run)
-                T.append_table(ok.select("league_code", "snapshot_date",
-                                         F.lit(epoch_id).alias("epoch")), f"{self.root}/applied")
-            T.write_text_file(spark, f"{marker}/_DONE", "ok")
-            verdicts.unpersist()
-        finally:
-            lines.unpersist()
+        summaries = spark.read.parquet(f"{self.root}/summaries/*")
+        history, known = self.latest_history(spark), self.snapshots(spark)
+
+        run = f"{self.root}/runs/{name}"
+        leagues = _with_same(summaries, "league_code", new, "left_semi")
+        judged = judge_snapshots(merge_summaries(leagues))
+        if known is not None:
+            judged = judged.unionByName(_with_same(known, "league_code", new, "left_anti"))
+        T.write_table(judged, f"{run}/snapshots")
+
+        applied = spark.read.parquet(f"{run}/snapshots").filter(F.col("skip_reason").isNull())
+        touched = leagues.filter(F.col("team").isNotNull()).select("team").distinct()
+        rows = (merge_summaries(summaries.join(touched, "team", "left_semi")).join(applied, SNAPSHOT, "left_semi")
+                .select(*SNAPSHOT, "team", *[F.col(f"newest.{c}").alias(c) for c in STANDINGS_NUMBERS]))
+        versions = H.replay_history(rows).select(*H.HISTORY_COLUMNS)
+        if history is not None:
+            versions = versions.unionByName(history.join(touched, "team", "left_anti"))
+        T.write_table(versions, f"{run}/history")
+        T.publish_run(spark, run)
 
 
 def run_history_stream(spark: SparkSession, feed_folder: str, store: HistoryStore,
@@ -133,15 +124,6 @@ def run_history_stream(spark: SparkSession, feed_folder: str, store: HistoryStor
 
 
 def skipped_snapshots(spark: SparkSession, store: HistoryStore) -> DataFrame:
-    """Snapshots the stream refused, each with its first arrival and the reason.
-
-    A replayed batch or a re-sent file may have judged a snapshot again; only
-    its first verdict counts, and an applied snapshot is never listed.
-    """
-    snapshot = ["league_code", "snapshot_date"]
-    verdicts = spark.read.parquet(f"{store.root}/batches/*/verdicts/*").filter(F.col("skip_reason").isNotNull())
-    applied = store.applied(spark)
-    if applied is not None:
-        verdicts = verdicts.join(applied, snapshot, "left_anti")
-    first = F.min(F.struct("arrival", "skip_reason"))
-    return verdicts.groupBy(*snapshot).agg(first.alias("v")).select(*snapshot, "v.arrival", "v.skip_reason")
+    """Snapshots the stream refused, each with its first arrival and the reason."""
+    return (store.snapshots(spark).filter(F.col("skip_reason").isNotNull())
+            .select(*SNAPSHOT, "arrival", "skip_reason"))

@@ -77,8 +77,44 @@ def test_history_stream_applies_each_snapshot_once_across_restarts(spark, tmp_pa
     SH.run_history_stream(spark, str(incoming), store, checkpoint, max_files_per_trigger=1)
     SH.run_history_stream(spark, str(incoming), store, checkpoint)
     assert_same(store.latest_history(spark), jobs.STANDINGS_HISTORY_STREAM_SQL, root)
-    applied = spark.read.parquet(f"{store.root}/applied")
-    assert applied.count() == applied.select("league_code", "snapshot_date").distinct().count()
+    snapshots = store.snapshots(spark)
+    assert snapshots.count() == snapshots.select("league_code", "snapshot_date").distinct().count()
+
+
+def test_any_cut_of_the_standings_feed_gives_the_same_history(spark, tmp_path):
+    root = data_root("sf0.001")
+    feed = spark.read.parquet(os.path.join(root, "standings_feed.parquet"))
+    store = SH.HistoryStore(str(tmp_path / "store"))
+    # Lines of one snapshot fall into all three batches, the newest first; the second batch comes twice.
+    for epoch, part in enumerate([2, 0, 0, 1]):
+        store.apply_batch(feed.filter(F.pmod(F.xxhash64("line_id"), F.lit(3)) == part), epoch)
+    store.apply_batch(feed.limit(0), 4)
+    assert_same(store.latest_history(spark), jobs.STANDINGS_HISTORY_STREAM_SQL, root)
+    assert_same(SH.skipped_snapshots(spark, store).withColumnRenamed("skip_reason", "reason"),
+                jobs.SKIPPED_SNAPSHOTS_SQL, root)
+
+
+def test_a_snapshot_in_two_files_is_applied_whole_and_judged_again(spark, tmp_path):
+    store = SH.HistoryStore(str(tmp_path / "store"))
+
+    def line(line_id, day, team, points, pos):
+        numbers = [pos, "1", "1", "0", "0", "2", "0", "2", points]
+        values = dict(zip(SH.STANDINGS_NUMBERS, numbers)) | {"pos": pos, "points": points}
+        return {"line_id": line_id, "league_code": "L", "snapshot_date": dt.date(2024, day, 1), "team": team,
+                "received_at": dt.datetime(2024, day, 2), **values}
+
+    def deliver(*lines):
+        numbers = ", ".join(f"{c} string" for c in SH.STANDINGS_NUMBERS)
+        store.apply_batch(spark.createDataFrame(
+            list(lines), f"line_id long, league_code string, snapshot_date date, team string, received_at timestamp_ntz, {numbers}"), 0)
+        return sorted((r.team, r.valid_from.month, r.points) for r in store.latest_history(spark).collect())
+
+    assert deliver(line(1, 1, "Alder", "3", "1")) == [("Alder", 1, 3)]
+    assert deliver(line(2, 1, " Birch ", "0", "2")) == [("Alder", 1, 3), ("Birch", 1, 0)]
+    assert deliver(line(3, 2, "Alder", "6", "1")) == [("Alder", 1, 3), ("Alder", 2, 6), ("Birch", 1, 0)]
+    # The rest of the second snapshot has a fault, so none of it counts any more.
+    assert deliver(line(4, 2, "Birch", "n/a", "2")) == [("Alder", 1, 3), ("Birch", 1, 0)]
+    assert [(r.snapshot_date.month, r.skip_reason) for r in SH.skipped_snapshots(spark, store).collect()] == [(2, "bad_number")]
 
 
 def test_failed_run_keeps_the_last_good_warehouse_and_logs_once(spark, tmp_path):
