@@ -1,14 +1,16 @@
 """Language identification by unigrams of pieces, summed over all segmentations.
 
-The pieces are the short tokens of a fixed public vocabulary. Each language
-has a probability for every piece. A word may be cut into pieces in many
-ways; the forward algorithm adds up the probabilities of all of them, so no
-segmentation has to be chosen. A text is as likely in a language as its words
-are, and the language that makes it likeliest is predicted.
+The pieces are the tokens of a fixed public vocabulary. Each language has a
+probability for every piece. A word may be cut into pieces in many ways; the
+forward algorithm adds up the probabilities of all of them, so no segmentation
+has to be chosen. A text is as likely in a language as its words are, and the
+language that makes it likeliest is predicted.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,101 +25,132 @@ from starforge.llm.bpe import read_ranks
 from starforge.llm.common import held_out, unused, with_arrow_columns
 
 UNKNOWN = "und"
-#: Bytes of the longest piece: as many as a 64-bit key holds.
-LONGEST_PIECE = 8
-#: Longer words are cut there, and no piece crosses the cut.
-SPAN = 40
+#: White space that never occurs in a word but for the space before it, so pieces with it fit nowhere.
+INSIDE_NO_WORD = re.compile(rb"[\x09-\x0D]|.\x20", re.S)
+#: Odd multiplier of the hash by which pieces are found.
+FACTOR = 0x9E3779B97F4A7C15
+#: Places in words, times pieces and languages, that one step works on; bounds the memory.
+ROOM = 1 << 20
 #: Documents of each language to learn from, and the words of them that are most frequent.
 #: Both bound what reaches the driver; predictions always use every word.
 SAMPLE, SAMPLE_WORDS = 1500, 25_000
+#: Longest word, in bytes, to learn from; predictions use words of any length.
+SAMPLE_WORD_BYTES = 500
 
 
-def piece_keys(vocabulary: bytes) -> np.ndarray:
-    """The short tokens of a vocabulary file as sorted 64-bit keys; all single bytes are among them."""
-    tokens = {t for t in read_ranks(vocabulary) if len(t) <= LONGEST_PIECE and b"\0" not in t}
-    tokens |= {bytes([b]) for b in range(1, 256)}
-    return np.sort(np.array([int.from_bytes(t, "big") for t in tokens], np.uint64))
+class Pieces:
+    """Pieces of a vocabulary, found in words by hash. All single bytes are among them."""
 
+    def __init__(self, tokens: set[bytes]) -> None:
+        tokens = tokens | {bytes([b]) for b in range(256)}
+        self.tokens = sorted(tokens, key=self._hash)
+        self.keys = np.array([self._hash(t) for t in self.tokens], np.uint64)
+        self.lengths = np.array(sorted({len(t) for t in tokens}))
+        if (self.keys[1:] == self.keys[:-1]).any():
+            raise ValueError("two pieces have the same hash")
 
-def spans_by_length(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Spans of equal length as a matrix of bytes, with the number of the word that each belongs to."""
-    spans: dict[int, tuple[list[bytes], list[int]]] = {}
+    @staticmethod
+    def _hash(token: bytes) -> int:
+        key = 1
+        for byte in token:
+            key = (key * FACTOR + byte) % 2**64
+        return key
+
+    @classmethod
+    def read(cls, vocabulary: bytes) -> "Pieces":
+        return cls({t for t in read_ranks(vocabulary) if not INSIDE_NO_WORD.search(t)})
+
+    def prefixes(self, words: np.ndarray) -> np.ndarray:
+        """Hashes of all prefixes of words of equal length, from which those of all parts follow."""
+        out = np.zeros((len(words), words.shape[1] + 1), np.uint64)
+        for i in range(words.shape[1]):
+            out[:, i + 1] = out[:, i] * np.uint64(FACTOR) + words[:, i]
+        return out
+
+    def between(self, prefixes: np.ndarray, start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
+        """The piece from ``start`` to ``end`` in every word, or ``len(keys)`` if there is none; one of both is a list."""
+        powers = np.array([pow(FACTOR, int(n), 2**64) for n in np.atleast_1d(end - start)], np.uint64)
+        before, after = (prefixes[:, np.atleast_1d(at)] for at in (start, end))
+        key = after - (before - np.uint64(1)) * powers
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        at[self.keys[at] != key] = len(self.keys)
+        return at
+
+
+def words_by_length(words: list[bytes], columns: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of equal length as a matrix of bytes, with their numbers, in parts that fit into ``ROOM``."""
+    groups: dict[int, list[int]] = {}
     for number, word in enumerate(words):
-        for start in range(0, len(word), SPAN):
-            span = word[start:start + SPAN]
-            texts, owners = spans.setdefault(len(span), ([], []))
-            texts.append(span)
-            owners.append(number)
-    return [(np.frombuffer(b"".join(texts), np.uint8).reshape(-1, length), np.array(owners))
-            for length, (texts, owners) in spans.items()]
-
-
-def pieces_in(spans: np.ndarray, keys: np.ndarray) -> list[list[np.ndarray]]:
-    """``found[length - 1][start]``: the piece there in every span, or ``len(keys)`` if there is none."""
-    width, found = spans.shape[1], []
-    key = np.zeros(spans.shape, np.uint64)
-    for length in range(1, min(LONGEST_PIECE, width) + 1):
-        key = (key[:, :width - length + 1] << np.uint64(8)) | spans[:, length - 1:]
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        at[keys[at] != key] = len(keys)
-        found.append(list(at.T))
-    return found
-
-
-def forward(found: list[list[np.ndarray]], chance: np.ndarray, width: int) -> list[np.ndarray]:
-    """Probability of each prefix of every span, over all segmentations; a column per language."""
-    total = [np.ones((len(found[0][0]), chance.shape[1]))]
+        groups.setdefault(len(word), []).append(number)
+    for length, numbers in groups.items():
+        step = max(1, ROOM // (columns * max(1, length)))
+        for start in range(0, len(numbers), step):
+            part = numbers[start:start + step]
+            yield np.frombuffer(b"".join(words[i] for i in part), np.uint8).reshape(len(part), length), np.array(part)
+
+
+def log_sum(logs: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum over the second axis of the numbers with these logarithms."""
+    top = logs.max(1)
+    return top + np.log(np.exp(logs - top[:, None]).sum(1))
+
+
+def forward(pieces: Pieces, prefixes: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Log probability of each prefix of every word, over all segmentations; a column per language."""
+    width = prefixes.shape[1] - 1
+    total = np.zeros((len(prefixes), width + 1, chance.shape[1]))
     for end in range(1, width + 1):
-        total.append(sum(total[end - n] * chance[found[n - 1][end - n]]
-                         for n in range(1, min(LONGEST_PIECE, end) + 1)))
+        starts = end - pieces.lengths[pieces.lengths <= end]
+        total[:, end] = log_sum(total[:, starts] + chance[pieces.between(prefixes, starts, end)])
     return total
 
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities: a row per piece and one more, of zeros, for what is no piece."""
+    """Log probabilities of pieces: a row per piece and one more, of minus infinity, for what is no piece."""
 
     languages: list[str]
-    keys: np.ndarray
+    pieces: Pieces
     chance: np.ndarray
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        for spans, owners in spans_by_length(words):
-            width = spans.shape[1]
-            np.add.at(out, owners, np.log(forward(pieces_in(spans, self.keys), self.chance, width)[width]))
+        for group, numbers in words_by_length(words, len(self.languages)):
+            out[numbers] = forward(self.pieces, self.pieces.prefixes(group), self.chance)[:, -1]
         return out
 
     @classmethod
-    def fit(cls, counts: dict[str, dict[bytes, int]], keys: np.ndarray, rounds: int = 4) -> "LanguageModel":
+    def fit(cls, counts: dict[str, dict[bytes, int]], pieces: Pieces, rounds: int = 4) -> "LanguageModel":
         """Learn piece probabilities from word counts by expectation maximisation."""
-        languages = sorted(counts)
-        chance = np.zeros((len(keys) + 1, len(languages)))
+        languages, size = sorted(counts), len(pieces.keys)
+        chance = np.full((size + 1, len(languages)), -np.inf)
         for column, language in enumerate(languages):
             words = sorted(counts[language])
             times = np.array([counts[language][w] for w in words], float)
-            groups = [(spans.shape[1], times[owners], pieces_in(spans, keys))
-                      for spans, owners in spans_by_length(words)]
-            p = np.full((len(keys) + 1, 1), 1 / len(keys))
+            p = np.append(np.full(size, -np.log(size)), -np.inf)[:, None]
             for _ in range(rounds):
-                p[-1] = 0
-                seen = np.full(len(keys) + 1, 0.01)
-                for width, weight, found in groups:
-                    before = forward(found, p, width)
-                    after = [None] * width + [np.ones_like(before[0])]
-                    for start in range(width - 1, -1, -1):
-                        after[start] = sum(after[start + n] * p[found[n - 1][start]]
-                                           for n in range(1, min(LONGEST_PIECE, width - start) + 1))
-                    share = weight / before[width][:, 0]
-                    for n, starts in enumerate(found, 1):
-                        for start, piece in enumerate(starts):
-                            use = before[start][:, 0] * p[piece, 0] * after[start + n][:, 0] * share
-                            seen += np.bincount(piece, weights=use, minlength=len(seen))
-                p = (seen / seen[:-1].sum())[:, None]
-            p[-1] = 0
+                seen = np.full(size + 1, 0.01)
+                for group, numbers in words_by_length(words, 1):
+                    seen += cls._uses(pieces, pieces.prefixes(group), p, times[numbers])
+                p[:-1, 0] = np.log(seen[:-1] / seen[:-1].sum())
             chance[:, column] = p[:, 0]
-        return cls(languages, keys, chance)
+        return cls(languages, pieces, chance)
+
+    @staticmethod
+    def _uses(pieces: Pieces, prefixes: np.ndarray, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in words that occur so many ``times``."""
+        width, size = prefixes.shape[1] - 1, len(chance)
+        before = forward(pieces, prefixes, chance)[:, :, 0]
+        after, uses = np.zeros_like(before), np.zeros(size)
+        for start in range(width - 1, -1, -1):
+            ends = start + pieces.lengths[pieces.lengths <= width - start]
+            found = pieces.between(prefixes, start, ends)
+            logs = after[:, ends] + chance[found, 0]
+            after[:, start] = log_sum(logs)
+            share = np.exp(logs + (before[:, start] - before[:, width])[:, None]) * times[:, None]
+            uses += np.bincount(found.ravel(), weights=share.ravel(), minlength=size)
+        return uses
 
 
 def fit_language_model(docs: DataFrame, vocabulary_file: str) -> LanguageModel | None:
@@ -132,13 +165,13 @@ def fit_language_model(docs: DataFrame, vocabulary_file: str) -> LanguageModel |
               .withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= SAMPLE).drop("_nth"))
     words = (known.select("doc_id", "lang", "text").join(sample, ["doc_id", "lang"])
              .select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-             .where("word <> ''").groupBy("lang", "word").count())
+             .where((F.col("word") != "") & (F.octet_length("word") <= SAMPLE_WORD_BYTES)).groupBy("lang", "word").count())
     often = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     rows = words.withColumn("_nth", F.row_number().over(often)).where(F.col("_nth") <= SAMPLE_WORDS).collect()
     counts: dict[str, dict[bytes, int]] = {}
     for r in rows:
-        counts.setdefault(r["lang"], {})[b" " + r["word"].encode().replace(b"\0", b" ")] = r["count"]
-    return LanguageModel.fit(counts, piece_keys(Path(vocabulary_file).read_bytes())) if counts else None
+        counts.setdefault(r["lang"], {})[b" " + r["word"].encode()] = r["count"]
+    return LanguageModel.fit(counts, Pieces.read(Path(vocabulary_file).read_bytes())) if counts else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None, language: str = "lang_pred",
@@ -157,7 +190,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, language: st
             return [pa.array([UNKNOWN] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))]
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
-        scores = known.word_scores([b" " + w.encode().replace(b"\0", b" ") for w in coded.dictionary.to_pylist()])
+        scores = known.word_scores([b" " + w.encode() for w in coded.dictionary.to_pylist()])
         owner = np.repeat(np.arange(len(texts)), words.value_lengths().to_numpy())
         index = coded.indices.to_numpy()
         total = np.stack([np.bincount(owner, weights=column[index], minlength=len(texts)) for column in scores.T], 1)

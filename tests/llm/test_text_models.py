@@ -66,16 +66,21 @@ def test_packing_places_every_token_once_without_gaps(spark, reference):
 
 
 def test_forward_algorithm_sums_all_segmentations():
-    keys = np.sort(np.array([int.from_bytes(t, "big") for t in (b"a", b"b", b"ab", b"ba", b"aba")], np.uint64))
-    chance = np.append(np.random.default_rng(0).random(5), 0)[:, None]
-    model = language.LanguageModel(["xx"], keys, chance)
-    of = {int(k).to_bytes(8, "big").lstrip(b"\0"): float(c) for k, c in zip(keys, chance[:, 0])}
+    pieces = language.Pieces({b"ab", b"ba", b"aba", b"abbaabbaabba", b"\0a"})
+    chance = np.append(np.random.default_rng(0).random(len(pieces.keys)), 0)[:, None]
+    with np.errstate(divide="ignore"):
+        model = language.LanguageModel(["xx"], pieces, np.log(chance))
+    of = dict(zip(pieces.tokens, chance[:, 0]))
 
     def total(word):
-        return 1.0 if not word else sum(of.get(word[:n], 0) * total(word[n:]) for n in range(1, len(word) + 1))
-
-    words = [b"a", b"abab", b"bbaaba"]
-    assert np.allclose(np.exp(model.word_scores(words)[:, 0]), [total(w) for w in words])
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(of.get(word[start:end], 0) * sums[start] for start in range(end)))
+        return sums[-1]
+
+    words = [b"a", b"abab", b"bbaaba", b"\0a\0", b"abbaabbaabba", b"abbaabbaabba" * 8]
+    assert np.allclose(np.exp(model.word_scores(words)[:, 0]), [total(w) for w in words], rtol=1e-9, atol=0)
+    assert np.isfinite(model.word_scores([b"ab" * 20_000])).all()
 
 
 def test_languages_of_held_out_documents_are_found(spark, sf001):
