@@ -31,6 +31,8 @@ INSIDE_NO_WORD = re.compile(rb"[\x09-\x0D]|.\x20", re.S)
 FACTOR = 0x9E3779B97F4A7C15
 #: Places in words, times pieces and languages, that one step works on; bounds the memory.
 ROOM = 1 << 20
+#: Least probability that sums of plain numbers may reach.
+SMALLEST = 1e-290
 #: Documents of each language to learn from, and the words of them that are most frequent.
 #: Both bound what reaches the driver; predictions always use every word.
 SAMPLE, SAMPLE_WORDS = 1500, 25_000
@@ -46,6 +48,8 @@ class Pieces:
         self.tokens = sorted(tokens, key=self._hash)
         self.keys = np.array([self._hash(t) for t in self.tokens], np.uint64)
         self.lengths = np.array(sorted({len(t) for t in tokens}))
+        self.starts = np.zeros(1 << 20, bool)
+        self.starts[self.keys >> np.uint64(44)] = True
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces have the same hash")
 
@@ -72,9 +76,13 @@ class Pieces:
         powers = np.array([pow(FACTOR, int(n), 2**64) for n in np.atleast_1d(end - start)], np.uint64)
         before, after = (prefixes[:, np.atleast_1d(at)] for at in (start, end))
         key = after - (before - np.uint64(1)) * powers
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        at[self.keys[at] != key] = len(self.keys)
-        return at
+        # Most parts of words are no piece, which the first bits of their hash tell already.
+        likely = self.starts[key >> np.uint64(44)]
+        some = key[likely]
+        at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
+        out = np.full(key.shape, len(self.keys))
+        out[likely] = np.where(self.keys[at] == some, at, len(self.keys))
+        return out
 
 
 def words_by_length(words: list[bytes], columns: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,13 +103,28 @@ def log_sum(logs: np.ndarray) -> np.ndarray:
     return top + np.log(np.exp(logs - top[:, None]).sum(1))
 
 
-def forward(pieces: Pieces, prefixes: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Log probability of each prefix of every word, over all segmentations; a column per language."""
+def forward(pieces: Pieces, prefixes: np.ndarray, chance: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """Log probability of each prefix of every word, over all segmentations; a column per language.
+
+    ``plain`` is ``exp(chance)``. Sums are made of plain numbers, which is
+    fastest, unless a word is so long that they could become too small.
+    """
     width = prefixes.shape[1] - 1
     total = np.zeros((len(prefixes), width + 1, chance.shape[1]))
+    small = width * np.log(max(plain[:-1].min(), SMALLEST)) < np.log(SMALLEST)
+    sums = [np.ones((len(prefixes), chance.shape[1]))]
     for end in range(1, width + 1):
         starts = end - pieces.lengths[pieces.lengths <= end]
-        total[:, end] = log_sum(total[:, starts] + chance[pieces.between(prefixes, starts, end)])
+        found = pieces.between(prefixes, starts, end)
+        if small:
+            total[:, end] = log_sum(total[:, starts] + chance[found])
+            continue
+        here = np.zeros_like(sums[0])
+        for start, piece in zip(starts, found.T):
+            rows = np.flatnonzero(piece < len(pieces.keys))
+            here[rows] += sums[start][rows] * plain[piece[rows]]
+        sums.append(here)
+        total[:, end] = np.log(here)
     return total
 
 
@@ -115,9 +138,9 @@ class LanguageModel:
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language."""
-        out = np.zeros((len(words), len(self.languages)))
+        out, plain = np.zeros((len(words), len(self.languages))), np.exp(self.chance)
         for group, numbers in words_by_length(words, len(self.languages)):
-            out[numbers] = forward(self.pieces, self.pieces.prefixes(group), self.chance)[:, -1]
+            out[numbers] = forward(self.pieces, self.pieces.prefixes(group), self.chance, plain)[:, -1]
         return out
 
     @classmethod
@@ -141,7 +164,7 @@ class LanguageModel:
     def _uses(pieces: Pieces, prefixes: np.ndarray, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in words that occur so many ``times``."""
         width, size = prefixes.shape[1] - 1, len(chance)
-        before = forward(pieces, prefixes, chance)[:, :, 0]
+        before = forward(pieces, prefixes, chance, np.exp(chance))[:, :, 0]
         after, uses = np.zeros_like(before), np.zeros(size)
         for start in range(width - 1, -1, -1):
             ends = start + pieces.lengths[pieces.lengths <= width - start]
