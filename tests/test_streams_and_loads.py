@@ -5,6 +5,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import lines as L
@@ -166,6 +167,15 @@ def test_stream_jobs_run_over_a_feed_folder(spark):
     assert hist.filter(F.col("is_current")).groupBy("team").count().filter("count > 1").count() == 0
 
 
+@pytest.mark.parametrize("name", ["daily_goals_stream"])
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path, name):
+    root = data_root("sf0.001")
+    for feed in ("match_feed", "standings_feed", "competitions"):
+        stored = spark.read.parquet(os.path.join(root, f"{feed}.parquet"))
+        stored.repartition(3).write.parquet(str(tmp_path / f"{feed}.parquet"))
+    assert_same(getattr(jobs, name)(spark, str(tmp_path)), getattr(jobs, f"{name.upper()}_SQL"), root)
+
+
 def test_incremental_history_of_a_second_load_equals_a_full_replay(spark, tmp_path):
     from starforge.operators import history as H
 
