@@ -6,11 +6,11 @@ Store layout under one folder:
 * ``quarantine/``: unusable lines with their reason, append-only;
 * ``matches/``: one row per match (latest line wins), partitioned by match month;
 * ``daily_goals/``: matches and goals per competition and day;
-* ``standings/``: league tables per season and league.
+* ``standings/``: league tables, partitioned by season.
 
 A batch appends its lines, then recomputes only the match months it touched
 from the line store (partition pruning keeps this proportional to those
-months), then the day totals and the tables of the league seasons it touched.
+months), then the day totals and the tables of the seasons it touched.
 Because each derived partition is recomputed from the store, replaying a
 batch, a replayed file, a late line or a corrected score all converge to the
 same tables.
@@ -93,11 +93,11 @@ class ResultStore:
             F.sum(F.col("home_goals") + F.col("away_goals")).cast("long").alias("goals"))
         T.overwrite_partitions(goals, self.daily_goals, ["match_month"])
         if self.league_codes is not None:
-            seasons = touched.select("league_code", "season").distinct().join(
-                self.league_codes, "league_code", "left_semi")
-            rows = matches.join(seasons, ["league_code", "season"], "left_semi")
+            # Folders by season only: one for each league as well would be far too many.
+            seasons = [r[0] for r in touched.select("season").distinct().collect()]
+            rows = matches.filter(F.col("season").isin(seasons)).join(self.league_codes, "league_code", "left_semi")
             tables = A.season_tables(M.team_match_rows(rows))
-            T.overwrite_partitions(tables, self.standings, ["season", "league_code"])
+            T.overwrite_partitions(tables, self.standings, ["season"])
 
 
 def run_result_stream(spark: SparkSession, feed_folder: str, store: ResultStore,

@@ -167,7 +167,8 @@ def test_stream_jobs_run_over_a_feed_folder(spark):
     assert hist.filter(F.col("is_current")).groupBy("team").count().filter("count > 1").count() == 0
 
 
-@pytest.mark.parametrize("name", ["daily_goals_stream", "match_feed_ingest_stream", "skipped_snapshots", "standings_history_stream"])
+@pytest.mark.parametrize("name", ["daily_goals_stream", "match_feed_ingest_stream", "skipped_snapshots", "standings_history_stream",
+                                  "live_standings_stream"])
 def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path, name):
     root = data_root("sf0.001")
     for feed in ("match_feed", "standings_feed", "competitions"):
