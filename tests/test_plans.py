@@ -58,3 +58,16 @@ def test_filters_reach_the_scan(spark, capsys):
 
     plan = _plan(reports.home_away_performance(spark, data_root("sf0.001")), capsys)
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,league)" in plan
+
+
+def test_lines_move_once_to_their_snapshot_or_match(spark, capsys):
+    from starforge.operators import history as H
+    from starforge.operators import lines as L
+    from starforge.operators import matches as M
+    from starforge.plans.common import table
+
+    root = data_root("sf0.001")
+    rows = H.snapshot_team_rows(table(spark, root, "standings_feed"))
+    matches = M.latest_per_match(L.usable_match_lines(table(spark, root, "match_feed")), count_lines=True)
+    for df in (rows, matches):
+        assert _plan(df, capsys).count("Exchange hashpartitioning") == 1
