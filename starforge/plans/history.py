@@ -21,6 +21,7 @@ from starforge.plans.common import (
     team_rows,
 )
 from starforge.plans.warehouse import accepted_team_rows
+from starforge.sources.tables import stored_once
 
 # History start used when a league's first snapshot opens the history.
 DEFAULT_HISTORY_START = dt.date(2015, 8, 1)
@@ -136,13 +137,11 @@ def match_team_versions(spark: SparkSession, root: str,
     """Each league match with the home and away team versions valid on its date.
 
     The history is looked up four times (closed and current versions, home and
-    away), so it is computed once and checkpointed.
+    away), so it is computed once and stored.
     """
     from starforge.plans.common import league_match_rows
-    from starforge.session import checkpoint_root
 
-    checkpoint_root(spark)
-    hist = history_up_to(spark, root, load_date).checkpoint()
+    hist = history_up_to(spark, root, load_date).transform(stored_once)
     m = league_match_rows(spark, root).select("league_code", "match_date", "home_team",
                                               "away_team")
     home = H.history_as_of(m, hist, "home_team", "match_date", "home")
