@@ -7,15 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.parsing import season_of
 from starforge.operators import analytics as A
 from starforge.operators import feed_reports as FR
 from starforge.operators import history as H
 from starforge.operators import keys as K
 from starforge.operators import lines as L
+from starforge.operators import matches as M
 from starforge.operators import star as S
 from starforge.plans.common import (
     MATCHES_SQL,
     latest_snapshot_date,
+    league_lines,
     standings_sql,
     table,
     team_rows,
@@ -209,9 +212,15 @@ def standings_movement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Reported standings lines that disagree with tables recomputed from results."""
-    return FR.standings_reconciliation(L.standings_lines_typed(table(spark, root, "standings_feed")),
-                                       team_rows(spark, root))
+    """Reported standings lines that disagree with tables recomputed from results.
+
+    Both feeds are moved once, to their league and season, and compared there.
+    """
+    together = ["league_code", "season"]
+    standings = table(spark, root, "standings_feed")
+    reported = L.standings_lines_typed(standings.withColumn("season", season_of("snapshot_date")), together)
+    matches = M.latest_per_match(league_lines(spark, root).withColumn("season", season_of("match_date")), together=together)
+    return FR.standings_reconciliation(reported, M.team_match_rows(matches), standings)
 
 
 # DuckDB statements computing the same results, used by the tests.

@@ -71,3 +71,12 @@ def test_lines_move_once_to_their_snapshot_or_match(spark, capsys):
     matches = M.latest_per_match(L.usable_match_lines(table(spark, root, "match_feed")), count_lines=True)
     for df in (rows, matches):
         assert _plan(df, capsys).count("Exchange hashpartitioning") == 1
+
+
+def test_reported_and_played_tables_meet_after_one_move_of_each_feed(spark, capsys):
+    from starforge.plans import history
+
+    plan = _plan(history.standings_reconciliation(spark, data_root("sf0.001")), capsys)
+    assert plan.count("REPARTITION_BY_COL") == 2
+    # Besides the feeds, only the few league codes and the snapshot dates of each league season are moved.
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
