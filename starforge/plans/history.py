@@ -21,7 +21,6 @@ from starforge.plans.common import (
     league_lines,
     standings_sql,
     table,
-    team_rows,
 )
 from starforge.plans.warehouse import accepted_team_rows
 from starforge.sources.tables import stored_once
@@ -157,7 +156,8 @@ def match_team_versions(spark: SparkSession, root: str,
 def results_by_opponent_position(spark: SparkSession, root: str,
                                  load_date: dt.date = MATCH_VERSIONS_LOAD_DATE) -> DataFrame:
     """Each team's points against opponents that stood above or below it on the match date."""
-    return A.results_by_opponent_position(team_rows(spark, root), history_up_to(spark, root, load_date))
+    matches = M.latest_per_match(league_lines(spark, root), together=["home_team"])
+    return A.results_by_opponent_position(matches, history_up_to(spark, root, load_date))
 
 
 def team_version_keys(spark: SparkSession, root: str, stored_date: dt.date = dt.date(2024, 7, 31),

@@ -80,3 +80,11 @@ def test_reported_and_played_tables_meet_after_one_move_of_each_feed(spark, caps
     assert plan.count("REPARTITION_BY_COL") == 2
     # Besides the feeds, only the few league codes and the snapshot dates of each league season are moved.
     assert plan.count("ENSURE_REQUIREMENTS") == 2
+
+
+def test_matches_meet_their_teams_versions_where_they_were_resolved(spark, capsys):
+    from starforge.plans import history
+
+    plan = _plan(history.results_by_opponent_position(spark, data_root("sf0.001")), capsys)
+    assert plan.count("hashpartitioning(home_team") == 1
+    assert plan.count("hashpartitioning(away_team") == 1
