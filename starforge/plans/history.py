@@ -172,8 +172,9 @@ def team_version_keys(spark: SparkSession, root: str, stored_date: dt.date = dt.
 
     store = scratch_folder(spark, "keyed-history")
     stored = None
+    accepted = accepted_team_rows(spark, root, up_to=max(stored_date, load_date)).transform(stored_once)
     for day in (stored_date, load_date):
-        versions = history_up_to(spark, root, day)
+        versions = H.replay_history(accepted.filter(F.col("snapshot_date") <= F.lit(day))).transform(stored_once)
         keys = K.continue_keys(versions, stored, ["team", "valid_from"], "version_key")
         run = f"{store}/runs/{T.new_run_id()}"
         T.write_table(versions.join(keys, ["team", "valid_from"]), f"{run}/history")

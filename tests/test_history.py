@@ -165,3 +165,13 @@ def test_sequential_merges_equal_the_replay(spark, snapshots):
         for x, y in zip(versions, versions[1:]):
             assert x[12] == y[11] - dt.timedelta(days=1)
         assert len({(r[14], r[15]) for r in versions}) == 1
+
+
+def test_both_keyed_histories_come_from_one_reading_of_the_snapshots(spark, monkeypatch):
+    from starforge.plans import history
+    from tests.oracle import data_root
+
+    read, accepted = [], history.accepted_team_rows
+    monkeypatch.setattr(history, "accepted_team_rows", lambda *a, **kw: read.append(kw) or accepted(*a, **kw))
+    assert history.team_version_keys(spark, data_root("sf0.001")).count() > 0
+    assert len(read) == 1
