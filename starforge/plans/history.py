@@ -185,7 +185,7 @@ def team_version_keys(spark: SparkSession, root: str, stored_date: dt.date = dt.
 
 def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Changed, new and gone teams of every accepted snapshot against the previous one."""
-    return FR.snapshot_change_counts(accepted_team_rows(spark, root))
+    return FR.snapshot_change_counts(accepted_team_rows(spark, root, together=("league_code",)))
 
 
 def late_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,10 @@ def test_matches_meet_their_teams_versions_where_they_were_resolved(spark, capsy
     plan = _plan(history.results_by_opponent_position(spark, data_root("sf0.001")), capsys)
     assert plan.count("hashpartitioning(home_team") == 1
     assert plan.count("hashpartitioning(away_team") == 1
+
+
+def test_snapshots_are_compared_after_one_move_to_their_league(spark, capsys):
+    from starforge.plans import history
+
+    plan = _plan(history.snapshot_change_counts(spark, data_root("sf0.001")), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
