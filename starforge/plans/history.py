@@ -119,19 +119,20 @@ def scd_previous_values(spark: SparkSession, root: str, load_date: dt.date | Non
     return H.previous_values(scd_type6_merge(spark, root, load_date))
 
 
-def default_history_team(spark: SparkSession, root: str) -> str:
+def default_history_team(history: DataFrame) -> str:
     """The team reviewed by default: the first name, in binary order, with the most versions."""
-    hist = scd_type6_merge(spark, root)
-    row = (hist.groupBy("team").count()
+    row = (history.groupBy("team").count()
            .orderBy(F.desc("count"), F.asc("team")).first())
     return row["team"]
 
 
 def team_history(spark: SparkSession, root: str, team: str | None = None,
                  load_date: dt.date | None = None) -> DataFrame:
-    """One team's versions in date order."""
-    t = team or default_history_team(spark, root)
-    return H.team_history(scd_type6_merge(spark, root, load_date), t)
+    """One team's versions in date order (default: the team with the most versions so far)."""
+    history = scd_type6_merge(spark, root, load_date)
+    if team is None:
+        team = default_history_team(history if load_date is None else scd_type6_merge(spark, root))
+    return H.team_history(history, team)
 
 
 def match_team_versions(spark: SparkSession, root: str,

@@ -175,3 +175,13 @@ def test_both_keyed_histories_come_from_one_reading_of_the_snapshots(spark, monk
     monkeypatch.setattr(history, "accepted_team_rows", lambda *a, **kw: read.append(kw) or accepted(*a, **kw))
     assert history.team_version_keys(spark, data_root("sf0.001")).count() > 0
     assert len(read) == 1
+
+
+def test_the_default_team_is_chosen_from_the_history_that_is_shown(spark, monkeypatch):
+    from starforge.plans import history
+    from tests.oracle import data_root
+
+    built, merge = [], history.scd_type6_merge
+    monkeypatch.setattr(history, "scd_type6_merge", lambda *a: built.append(a) or merge(*a))
+    assert history.team_history(spark, data_root("sf0.001")).count() > 0
+    assert len(built) == 1
