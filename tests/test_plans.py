@@ -95,3 +95,12 @@ def test_snapshots_are_compared_after_one_move_to_their_league(spark, capsys):
 
     plan = _plan(history.snapshot_change_counts(spark, data_root("sf0.001")), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_each_delivered_line_moves_once_to_learn_its_outcome(spark, capsys):
+    from starforge.plans import star
+
+    plan = _plan(star.load_line_outcomes(spark, data_root("sf0.001")), capsys)
+    # Usable and rejected result lines, standings lines and player lines.
+    assert plan.count("REPARTITION_BY_COL") == 4
+    assert "SortMergeJoin" not in plan
