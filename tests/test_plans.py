@@ -104,3 +104,11 @@ def test_each_delivered_line_moves_once_to_learn_its_outcome(spark, capsys):
     # Usable and rejected result lines, standings lines and player lines.
     assert plan.count("REPARTITION_BY_COL") == 4
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["sale_candidates"])
+def test_player_reports_move_lines_once_to_their_league_season(spark, capsys, name):
+    from starforge.plans import reports
+
+    plan = _plan(getattr(reports, name)(spark, data_root("sf0.001")), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
