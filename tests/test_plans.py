@@ -106,7 +106,7 @@ def test_each_delivered_line_moves_once_to_learn_its_outcome(spark, capsys):
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["sale_candidates"])
+@pytest.mark.parametrize("name", ["sale_candidates", "top_scorers_by_position"])
 def test_player_reports_move_lines_once_to_their_league_season(spark, capsys, name):
     from starforge.plans import reports
 
