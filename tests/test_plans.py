@@ -112,3 +112,12 @@ def test_player_reports_move_lines_once_to_their_league_season(spark, capsys, na
 
     plan = _plan(getattr(reports, name)(spark, data_root("sf0.001")), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_latest_standings_of_a_team_are_found_without_moving_its_lines(spark, capsys):
+    from starforge.operators import star as S
+    from starforge.plans.common import table
+
+    standings = table(spark, data_root("sf0.001"), "standings_feed")
+    keys = spark.createDataFrame([(1, "Alder")], "team_key long, team string")
+    assert _plan(S.dim_team(standings, keys), capsys).count("FileScan") == 1
