@@ -190,3 +190,14 @@ def test_incremental_history_of_a_second_load_equals_a_full_replay(spark, tmp_pa
     full = H.replay_history(H.snapshot_team_rows(feeds.as_of(latest).standings))
     assert H.same_versions(stored.select(*H.HISTORY_COLUMNS), full.select(*H.HISTORY_COLUMNS))
     assert stored.count() == full.count()
+
+
+def test_a_stored_run_keeps_no_typed_inputs(spark, tmp_path):
+    from starforge.plans import pipeline
+    from starforge.sources import tables
+    from tests.oracle import data_root
+
+    feeds = pipeline.Feeds.from_tables(spark, data_root("sf0.001"))
+    run = pipeline.daily_load_run(spark, feeds, str(tmp_path), pipeline.newest_line_date(feeds)).run_folder
+    assert tables.path_exists(spark, f"{run}/fact_match_results")
+    assert not tables.path_exists(spark, f"{run}/stage")
