@@ -121,3 +121,14 @@ def test_latest_standings_of_a_team_are_found_without_moving_its_lines(spark, ca
     standings = table(spark, data_root("sf0.001"), "standings_feed")
     keys = spark.createDataFrame([(1, "Alder")], "team_key long, team string")
     assert _plan(S.dim_team(standings, keys), capsys).count("FileScan") == 1
+
+
+def test_lines_without_copies_stay_where_they_were_read(spark, capsys):
+    from starforge.operators import lines as L
+
+    lines = spark.range(20).selectExpr("if(id % 10 = 3, 3, id) AS line_id", "if(id % 10 = 3, 'twice', 'once') AS team")
+    single = L.without_copies(lines)
+    assert sorted(single.collect()) == sorted(L.distinct_lines(lines).collect())
+    plan = _plan(single, capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
