@@ -132,3 +132,12 @@ def test_lines_without_copies_stay_where_they_were_read(spark, capsys):
     plan = _plan(single, capsys)
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_latest_line_of_a_match_is_found_without_decimal_arithmetic(spark, capsys):
+    from starforge.operators import lines as L
+    from starforge.operators import matches as M
+    from starforge.plans.common import table
+
+    plan = _plan(M.latest_per_match(L.usable_match_lines(table(spark, data_root("sf0.001"), "match_feed"))), capsys)
+    assert "decimal" not in plan and "regexp_extract" not in plan
