@@ -129,7 +129,7 @@ def test_lines_without_copies_stay_where_they_were_read(spark, capsys):
     lines = spark.range(20).selectExpr("if(id % 10 = 3, 3, id) AS line_id", "if(id % 10 = 3, 'twice', 'once') AS team")
     single = L.without_copies(lines)
     assert sorted(single.collect()) == sorted(L.distinct_lines(lines).collect())
-    plan = _plan(single, capsys)
+    plan = _plan(L.without_copies(lines), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
